@@ -154,7 +154,12 @@ def case_only_state_days(wh: Warehouse) -> DataFrame:
 
 
 def flights_cases_correlation_by_state(wh: Warehouse) -> DataFrame:
-    """Pearson correlation of daily departures and new cases per state over the flagship rows."""
+    """Pearson correlation of daily departures and new cases per state over the flagship rows.
+
+    Two passes over the (small) state-day rows: per-state means by a window,
+    then sums of centred products, so constant series give exactly zero
+    spread and a NULL correlation instead of a division by zero.
+    """
     f = departures_per_state_day(wh)
     c = state_day_new_cases(wh).select("date", "state_id", "new")
     j = f.join(c, ["date", "state_id"], "left").select(
@@ -162,13 +167,18 @@ def flights_cases_correlation_by_state(wh: Warehouse) -> DataFrame:
         F.col("number_of_flights").cast("double").alias("x"),
         F.coalesce(F.col("new"), F.lit(0)).cast("double").alias("y"),
     )
-    agg = j.groupBy("state_id").agg(
+    w = Window.partitionBy("state_id")
+    centred = j.select(
+        "state_id", (F.col("x") - F.avg("x").over(w)).alias("dx"), (F.col("y") - F.avg("y").over(w)).alias("dy")
+    )
+    agg = centred.groupBy("state_id").agg(
         F.count(F.lit(1)).alias("days"),
-        F.corr("x", "y").alias("r"),
-        F.stddev_pop("x").alias("sx"),
-        F.stddev_pop("y").alias("sy"),
+        F.sum(F.col("dx") * F.col("dy")).alias("sxy"),
+        F.sum(F.col("dx") * F.col("dx")).alias("sxx"),
+        F.sum(F.col("dy") * F.col("dy")).alias("syy"),
     )
-    corr = F.when((F.col("days") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0), F.col("r"))
+    ok = (F.col("days") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    corr = F.when(ok, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
     out = _label(agg, wh.state, "state_id", "state_id", {"name": "state"})
     return out.orderBy("state_id").select("state", "days", corr.alias("correlation"))
 

@@ -13,9 +13,13 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerocase.plans import analyses, load, warehouse
+from pyspark.sql import functions as F
+
+from aerocase.plans import analyses, incremental, load, network, quality, reports, standin, warehouse
 from aerocase.session import work_location
 from aerocase.sources.raw import read_raw_folder
+from aerocase.sources.schemas import CASE_RECORD_COLUMNS, FLIGHT_COLUMNS
+from aerocase.sources.sinks import read_table, replace_table
 
 _IMPORTED: dict[tuple[str, str], str] = {}
 _LOCK = threading.Lock()
@@ -133,3 +137,232 @@ top_airports = _over_warehouse(analyses.top_airports)
 approx_distinct_aircraft_by_airline = _over_warehouse(analyses.approx_distinct_aircraft_by_airline)
 approx_median_airtime_by_airline = _over_warehouse(analyses.approx_median_airtime_by_airline)
 approx_heavy_airports = _over_warehouse(analyses.approx_heavy_airports)
+
+
+# ---------------------------------------------------------------- loads and import
+
+
+def _fresh(spark: SparkSession, name: str) -> str:
+    return work_location(spark, name)
+
+
+def load_lookup_dims(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write the three lookup dimensions (ids in file order) and return their union."""
+    location = _fresh(spark, "lookup-dims")
+    dims = warehouse.load_lookup_dims(spark, read_raw_folder(spark, raw_dir), location)
+    return load.lookup_dims_union(dims)
+
+
+def load_flights(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write the flight fact table (default rules) and return it."""
+    location = _fresh(spark, "flights")
+    raw = read_raw_folder(spark, raw_dir)
+    warehouse.load_lookup_dims(spark, raw, location)
+    return warehouse.load_flights(spark, raw, location).select(*FLIGHT_COLUMNS)
+
+
+def load_flights_strict(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write the flight table under the row-by-row rules; fails naming the first unknown code."""
+    location = _fresh(spark, "flights-strict")
+    raw = read_raw_folder(spark, raw_dir)
+    warehouse.load_lookup_dims(spark, raw, location)
+    return warehouse.load_flights(spark, raw, location, load.STRICT_FLIGHT_RULES).select(*FLIGHT_COLUMNS)
+
+
+def load_county_dim(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write the county dimension (one id per distinct name, whatever its state)."""
+    return warehouse.load_county_dim(spark, read_raw_folder(spark, raw_dir), _fresh(spark, "county"))
+
+
+def load_case_records(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write the cumulative case record table (default rules) and return it."""
+    location = _fresh(spark, "cases")
+    raw = read_raw_folder(spark, raw_dir)
+    warehouse.load_lookup_dims(spark, raw, location)
+    warehouse.load_county_dim(spark, raw, location)
+    return warehouse.load_case_records(spark, raw, location).select(*CASE_RECORD_COLUMNS)
+
+
+def load_case_records_strict(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write case records under the row-by-row rules; fails naming an unknown state."""
+    location = _fresh(spark, "cases-strict")
+    raw = read_raw_folder(spark, raw_dir)
+    warehouse.load_lookup_dims(spark, raw, location)
+    return warehouse.load_case_records(spark, raw, location, strict=True).select(*CASE_RECORD_COLUMNS)
+
+
+def import_all(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Build the whole warehouse and report each table's row count."""
+    return warehouse.import_all(spark, read_raw_folder(spark, raw_dir), _fresh(spark, "import"))
+
+
+def import_all_strict(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Build the warehouse under the row-by-row rules, failing on the first unknown key."""
+    return warehouse.import_all(spark, read_raw_folder(spark, raw_dir), _fresh(spark, "import-strict"), strict=True)
+
+
+def restart_interrupted_import(spark: SparkSession, raw_dir: str, stop_after: int = 5) -> DataFrame:
+    """Run the resumable import, stop it after ``stop_after`` files, restart it to completion."""
+    location = _fresh(spark, "resumable")
+    raw = read_raw_folder(spark, raw_dir)
+    incremental.resumable_import(spark, raw, location, max_files=stop_after).collect()
+    return incremental.resumable_import(spark, raw, location)
+
+
+def lookup_by_code(spark: SparkSession, raw_dir: str, dim: str = "airline", code: str | None = None) -> DataFrame:
+    """Dimension rows whose code matches ``code`` ignoring case and accents.
+
+    Without a code, the code of the dimension's first lookup row is looked up.
+    """
+    dims = warehouse.read_dimensions(spark, imported_location(spark, raw_dir))
+    if code is None:
+        code = dims[dim].where(F.col(f"{dim}_id") == 1).select("code").first()[0]
+    return load.lookup_by_code(dims, dim, code)
+
+
+def _latest_month_start(county_reports: DataFrame) -> str:
+    """First day of the latest month among valid report dates, as text."""
+    valid = load.valid_county_reports(county_reports)
+    top = valid.agg(F.max(F.col("date"))).first()[0]
+    return f"{top[:7]}-01"
+
+
+def extend_county_dim(spark: SparkSession, raw_dir: str, cutoff: str | None = None) -> DataFrame:
+    """Extend the county table built from reports dated before ``cutoff`` with the later reports' names.
+
+    Without a cutoff, the latest month's reports are the incoming batch.
+    """
+    raw = read_raw_folder(spark, raw_dir)
+    cutoff = cutoff or _latest_month_start(raw.county_reports)
+    before = raw.county_reports.where(F.col("date") < F.lit(cutoff))
+    after = raw.county_reports.where(~(F.col("date") < F.lit(cutoff)))
+    location = _fresh(spark, "county-extend")
+    path = warehouse.table_path(location, "county")
+    replace_table(load.build_county_dim(before), path)
+    extended = load.extend_county_dim(read_table(spark, path), after)
+    replace_table(extended, path + "-next")
+    return read_table(spark, path + "-next")
+
+
+def append_case_batch(spark: SparkSession, raw_dir: str, cutoff: str | None = None) -> DataFrame:
+    """Load reports dated before ``cutoff``, then append the rest as a new batch (twice, to show reruns replace)."""
+    raw = read_raw_folder(spark, raw_dir)
+    cutoff = cutoff or _latest_month_start(raw.county_reports)
+    before = raw.county_reports.where(F.col("date") < F.lit(cutoff))
+    after = raw.county_reports.where(~(F.col("date") < F.lit(cutoff)))
+    location = _fresh(spark, "case-batches")
+    warehouse.load_lookup_dims(spark, raw, location)
+    incremental.append_case_batch(spark, location, before, "initial").collect()
+    incremental.append_case_batch(spark, location, after, f"from-{cutoff}").collect()
+    return incremental.append_case_batch(spark, location, after, f"from-{cutoff}")
+
+
+def append_flight_month(spark: SparkSession, raw_dir: str, file_name: str | None = None) -> DataFrame:
+    """Load every other delivered file, then append ``file_name`` (twice, to show reruns replace).
+
+    Without a file name, the last delivered file in name order is appended.
+    """
+    raw = read_raw_folder(spark, raw_dir)
+    if file_name is None:
+        file_name = raw.flight_records.agg(F.max("file_name")).first()[0]
+    location = _fresh(spark, "flight-append")
+    dims = warehouse.load_lookup_dims(spark, raw, location)
+    others = raw.flight_records.where(F.col("file_name") != F.lit(file_name))
+    flights = load.build_flights(others, dims)
+    replace_table(warehouse.flights_for_storage(flights, F.col("file_name")), warehouse.table_path(location, "flight"), warehouse.FACT_PARTITIONS)
+    incremental.append_flight_file(spark, raw, location, file_name).collect()
+    return incremental.append_flight_file(spark, raw, location, file_name).select(*FLIGHT_COLUMNS)
+
+
+# ---------------------------------------------------------------- quality reports
+
+
+def quarantine_flight_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw flight rows failing validation, with the first failing column."""
+    return read_table(spark, warehouse.quarantine_path(imported_location(spark, raw_dir), "flight_records"))
+
+
+def quarantine_case_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw case rows failing validation, with the first failing column."""
+    return read_table(spark, warehouse.quarantine_path(imported_location(spark, raw_dir), "county_reports"))
+
+
+def audit_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Violations of the declared keys, non-null columns, lengths and foreign keys of the stored tables."""
+    return quality.audit_warehouse(stored_warehouse(spark, raw_dir))
+
+
+def unknown_key_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Valid raw rows dropped because a code or state name matches no lookup row."""
+    dims = warehouse.read_dimensions(spark, imported_location(spark, raw_dir))
+    return quality.unknown_key_report(read_raw_folder(spark, raw_dir), dims)
+
+
+def repeated_lookup_codes(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.repeated_lookup_codes(read_raw_folder(spark, raw_dir))
+
+
+def repeated_flight_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.repeated_flight_rows(read_raw_folder(spark, raw_dir).flight_records)
+
+
+def late_flight_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return quality.late_flight_rows(read_raw_folder(spark, raw_dir).flight_records)
+
+
+unused_lookup_rows = _over_warehouse(quality.unused_lookup_rows)
+county_name_collisions = _over_warehouse(quality.county_name_collisions)
+airport_state_mismatches = _over_warehouse(quality.airport_state_mismatches)
+route_distance_conflicts = _over_warehouse(quality.route_distance_conflicts)
+
+
+# ---------------------------------------------------------------- route network
+
+
+def airport_components(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return network.airport_components(stored_warehouse(spark, raw_dir))
+
+
+def state_hops_from_origin(spark: SparkSession, raw_dir: str, state_code: str | None = None) -> DataFrame:
+    """Fewest flight legs from ``state_code`` (default: the state with the most departures) to each state."""
+    wh = stored_warehouse(spark, raw_dir)
+    if state_code is None:
+        state_code = network.busiest_origin_state_code(wh)
+    return network.state_hops_from_origin(wh, state_code)
+
+
+def airport_rank_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return network.airport_rank_scores(stored_warehouse(spark, raw_dir))
+
+
+# ---------------------------------------------------------------- stand-in data
+
+
+def standin_lookup_dims(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = standin.read_order_tables(spark, raw_dir)
+    return standin.standin_lookup_dims(t["region"], t["supplier"], t["nation"])
+
+
+def standin_flights_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = standin.read_order_tables(spark, raw_dir)
+    return standin.standin_flights_by_state(t["lineitem"], t["supplier"], t["nation"], t["region"])
+
+
+def standin_flights_vs_new_cases(spark: SparkSession, raw_dir: str) -> DataFrame:
+    t = standin.read_order_tables(spark, raw_dir)
+    return standin.standin_flights_vs_new_cases(
+        t["lineitem"], t["supplier"], t["nation"], t["region"], t["orders"], t["customer"]
+    )
+
+
+# ---------------------------------------------------------------- report files
+
+
+def export_report_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Write the five fact reports as CSV files with header rows; one row per file."""
+    return reports.export_report_csv(spark, stored_warehouse(spark, raw_dir), _fresh(spark, "reports-csv"))
+
+
+def run_analyses(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Run the nine analyses over the stored warehouse and write each result as a table."""
+    return reports.run_analyses(spark, stored_warehouse(spark, raw_dir), _fresh(spark, "analyses"))

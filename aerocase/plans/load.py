@@ -227,9 +227,13 @@ def build_flights(
     dims: dict[str, DataFrame],
     rules: FlightRules = FlightRules(),
     id_offset: int = 0,
+    with_ids: bool = True,
 ) -> DataFrame:
     """Flight fact rows (FLIGHT_COLUMNS plus file_name) from raw flight records.
 
+    ``with_ids=False`` leaves out flight_id (for streaming aggregates, which
+    need no row identity).
+
     Valid rows are cleaned and their five codes resolved by broadcast joins on
     the collated code. With ``on_missing='error'`` the unknown keys are looked
     for first, and the first one (by role, then value) raises
@@ -243,6 +247,8 @@ def build_flights(
     how = "inner" if rules.on_missing == "drop" else "left"
     for _, raw, _, out_id in FLIGHT_ROLES:
         facts = resolve_key(facts, raw, keyed[out_id], out_id, how=how, exact=rules.exact)
+    if not with_ids:
+        return facts.select(*[c for c in FLIGHT_COLUMNS if c != "flight_id"], "file_name")
     facts = facts.withColumn("flight_id", F.monotonically_increasing_id() + F.lit(id_offset))
     return facts.select(*FLIGHT_COLUMNS, "file_name")
 
