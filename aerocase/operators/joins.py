@@ -54,7 +54,8 @@ def resolve_key(
 
     Inner joins keep SQL semantics: an unmatched row is dropped and a key held
     by several dimension rows gives one output row per match. NULL matches
-    nothing.
+    nothing. ``broadcast``: None checks the dimension's size first, True
+    forces a broadcast, False uses ``keyed`` as given (already checked).
     """
     key = f"_k_{out_id}"
     fact_key = F.col(fact_col) if exact else match_key(F.col(fact_col))

@@ -52,3 +52,24 @@ def number_rows(
         id_col, (F.coalesce(F.col("_before"), F.lit(0)) + F.col("_pos") + start_col).cast("int")
     )
     return numbered.drop("_mid", "_part", "_pos", "_before")
+
+
+def number_by_position(df: DataFrame, file_col: str, row_col: str, id_col: str, start: int = 1) -> DataFrame:
+    """Add ``id_col`` numbering rows in (file, position-in-file) order, without sorting rows.
+
+    ``row_col`` must be each row's dense 0-based position in its file (as
+    Parquet's row index is). Only the per-file row counts are ordered, one row
+    per file, so the rows themselves never leave their tasks.
+    """
+    counts = df.groupBy(file_col).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        file_col,
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_before"),
+    )
+    return (
+        df.join(F.broadcast(offsets), file_col)
+        .withColumn(id_col, (F.col("_before") + F.col(row_col) + F.lit(start)).cast("int"))
+        .drop("_before")
+    )

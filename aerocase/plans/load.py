@@ -30,8 +30,8 @@ from aerocase.functions.columns import (
     parse_day,
     round_half_up_int,
 )
-from aerocase.operators.joins import keyed_dimension, lowest_id_per_key, resolve_key, sized_broadcast
-from aerocase.operators.keys import number_rows
+from aerocase.operators.joins import keyed_dimension, lowest_id_per_key, resolve_key, sized_broadcast, small_enough
+from aerocase.operators.keys import number_by_position, number_rows
 from aerocase.sources.raw import LOOKUP_TABLES, POSITION_FILE, POSITION_ROW, RawInputs
 from aerocase.sources.schemas import CASE_RECORD_COLUMNS, COUNTY_REPORT_COLUMNS, FLIGHT_COLUMNS, FLIGHT_RECORD_COLUMNS
 
@@ -60,7 +60,7 @@ def build_lookup_dim(lookup: DataFrame, dim: str) -> DataFrame:
     Nothing is deduplicated and code and name stay exactly as stored.
     """
     id_col = f"{dim}_id"
-    numbered = number_rows(lookup, [F.col(POSITION_FILE), F.col(POSITION_ROW)], id_col)
+    numbered = number_by_position(lookup, POSITION_FILE, POSITION_ROW, id_col)
     return numbered.select(id_col, "code", F.col("description").alias("name"))
 
 
@@ -191,10 +191,13 @@ STRICT_FLIGHT_RULES = FlightRules(blanks="null", on_missing="error", fan_out=Fal
 
 
 def _keyed_roles(dims: dict[str, DataFrame], rules: FlightRules) -> dict[str, DataFrame]:
+    """Keyed dimension per role, marked for broadcast after one size check per dimension."""
+    fits = {dim: small_enough(dims[dim]) for dim in {d for _, _, d, _ in FLIGHT_ROLES}}
     keyed = {}
     for _, _, dim, out_id in FLIGHT_ROLES:
         k = keyed_dimension(dims[dim], "code", f"{dim}_id", out_id, exact=rules.exact)
-        keyed[out_id] = k if rules.fan_out else lowest_id_per_key(k, out_id)
+        k = k if rules.fan_out else lowest_id_per_key(k, out_id)
+        keyed[out_id] = F.broadcast(k) if fits[dim] else k
     return keyed
 
 
@@ -246,7 +249,7 @@ def build_flights(
     keyed = _keyed_roles(dims, rules)
     how = "inner" if rules.on_missing == "drop" else "left"
     for _, raw, _, out_id in FLIGHT_ROLES:
-        facts = resolve_key(facts, raw, keyed[out_id], out_id, how=how, exact=rules.exact)
+        facts = resolve_key(facts, raw, keyed[out_id], out_id, how=how, exact=rules.exact, broadcast=False)
     if not with_ids:
         return facts.select(*[c for c in FLIGHT_COLUMNS if c != "flight_id"], "file_name")
     facts = facts.withColumn("flight_id", F.monotonically_increasing_id() + F.lit(id_offset))

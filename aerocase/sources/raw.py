@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerocase.sources.schemas import (
@@ -30,13 +30,29 @@ POSITION_FILE = "_file"
 POSITION_ROW = "_row"
 
 
+def spread_input(df: DataFrame, *keys) -> DataFrame:
+    """Hash-spread ``df`` on ``keys`` when its scan has fewer splits than cores.
+
+    A large input already arrives in many splits and is left alone, so this
+    costs no shuffle at scale; a small file stored as one row group (one
+    split) would otherwise run the whole load in a single task. Spreading on
+    the delivery unit (file or month) keeps each task's rows in few output
+    partitions, so the fact writes stay a few files per partition.
+    """
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, *keys)
+    return df
+
+
 def _csv_reader(spark: SparkSession, schema):
     # escape='"' reads doubled quotes; lineSep stays unset so LF and CRLF both work.
     return spark.read.schema(schema).option("header", True).option("escape", '"').option("mode", "FAILFAST")
 
 
 def read_lookup(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """A lookup as (code, description, _file, _row), _row being the position in its file."""
+    """A lookup as (code, description, _file, _row), _row being the 0-based position in its file."""
     if fmt == "parquet":
         df = spark.read.schema(LOOKUP_SCHEMA).parquet(path)
         return df.select(
@@ -47,13 +63,16 @@ def read_lookup(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
         )
     if fmt == "csv":
         df = _csv_reader(spark, LOOKUP_SCHEMA).csv(path)
-        # Splits of one file are numbered in offset order, so this id follows file order.
-        return df.select(
+        # Splits of one file are numbered in offset order, so this id follows
+        # file order; a window per file (a small lookup) makes it dense.
+        tagged = df.select(
             "code",
             "description",
             F.col("_metadata.file_path").alias(POSITION_FILE),
-            F.monotonically_increasing_id().alias(POSITION_ROW),
+            F.monotonically_increasing_id().alias("_mid"),
         )
+        w = Window.partitionBy(POSITION_FILE).orderBy("_mid")
+        return tagged.select("code", "description", POSITION_FILE, (F.row_number().over(w) - 1).cast("long").alias(POSITION_ROW))
     raise ValueError(f"unknown lookup format {fmt!r}")
 
 
@@ -105,8 +124,8 @@ def read_raw_folder(spark: SparkSession, folder: str) -> RawInputs:
         airline_codes=read_lookup(spark, p("airline_codes")),
         airport_codes=read_lookup(spark, p("airport_codes")),
         state_codes=read_lookup(spark, p("state_codes")),
-        flight_records=read_flight_records(spark, p("flight_records")),
-        county_reports=read_county_reports(spark, p("county_reports")),
+        flight_records=spread_input(read_flight_records(spark, p("flight_records")), F.col("file_name")),
+        county_reports=spread_input(read_county_reports(spark, p("county_reports")), F.substring("date", 1, 7)),
     )
 
 
