@@ -325,3 +325,188 @@ EQUIVALENT_SQL = {
     "case_series_gaps": CASE_SERIES_GAPS_SQL,
     "new_cases_by_county": NEW_CASES_BY_COUNTY_SQL,
 }
+
+
+_VALID_FLIGHT = f"""
+  (CASE WHEN regexp_matches(fl_date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN try_strptime(fl_date, '%Y-%m-%d')
+        WHEN regexp_matches(fl_date, '^[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}$') THEN try_strptime(fl_date, '%Y/%m/%d') END) IS NOT NULL
+  AND COALESCE(regexp_matches(mkt_carrier_fl_num, {_NUM}), false)
+  AND {_blank_or_num('cancelled')} AND {_blank_or_num('air_time')} AND {_blank_or_num('distance')}
+"""
+
+LATE_FLIGHT_ROWS_SQL = f"""
+WITH dated AS (
+  SELECT file_name,
+    CAST(CASE WHEN regexp_matches(fl_date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN try_strptime(fl_date, '%Y-%m-%d')
+              WHEN regexp_matches(fl_date, '^[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}$') THEN try_strptime(fl_date, '%Y/%m/%d') END AS DATE) AS d
+  FROM flight_records
+)
+SELECT file_name, CAST(month(d) AS INTEGER) AS flight_month, count(*) AS rows,
+       CAST(CAST(regexp_extract(file_name, 'FLIGHTS_([0-9]{{2}})\\.csv$', 1) AS INTEGER) - month(d) AS INTEGER) AS months_late
+FROM dated
+WHERE d IS NOT NULL AND regexp_extract(file_name, 'FLIGHTS_([0-9]{{2}})\\.csv$', 1) <> lpad(CAST(month(d) AS VARCHAR), 2, '0')
+GROUP BY file_name, month(d)
+ORDER BY file_name, flight_month
+"""
+
+QUARANTINE_FLIGHT_ROWS_SQL = f"""
+SELECT *, CASE
+    WHEN (CASE WHEN regexp_matches(fl_date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN try_strptime(fl_date, '%Y-%m-%d')
+               WHEN regexp_matches(fl_date, '^[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}$') THEN try_strptime(fl_date, '%Y/%m/%d') END) IS NULL THEN 'fl_date'
+    WHEN NOT COALESCE(regexp_matches(mkt_carrier_fl_num, {_NUM}), false) THEN 'mkt_carrier_fl_num'
+    WHEN NOT {_blank_or_num('cancelled')} THEN 'cancelled'
+    WHEN NOT {_blank_or_num('air_time')} THEN 'air_time'
+    WHEN NOT {_blank_or_num('distance')} THEN 'distance' END AS reason
+FROM flight_records
+WHERE NOT ({_VALID_FLIGHT})
+"""
+
+QUARANTINE_CASE_ROWS_SQL = f"""
+SELECT *, CASE
+    WHEN (CASE WHEN regexp_matches(date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN try_strptime(date, '%Y-%m-%d') END) IS NULL THEN 'date'
+    WHEN NOT {_blank_or_num('cases')} THEN 'cases'
+    WHEN NOT {_blank_or_num('deaths')} THEN 'deaths' END AS reason
+FROM county_reports
+WHERE (CASE WHEN regexp_matches(date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN try_strptime(date, '%Y-%m-%d') END) IS NULL
+   OR NOT {_blank_or_num('cases')} OR NOT {_blank_or_num('deaths')}
+"""
+
+REPEATED_FLIGHT_ROWS_SQL = """
+SELECT fl_date, mkt_carrier, mkt_carrier_fl_num, tail_num, origin, origin_city_name, origin_state_abr,
+       dest, dest_city_name, dest_state_abr, cancelled, dup, air_time, distance,
+       count(*) AS copies, list_sort(list(DISTINCT file_name)) AS files
+FROM flight_records
+GROUP BY ALL
+HAVING count(*) > 1
+"""
+
+LOAD_COUNTY_DIM_SQL = WAREHOUSE_CTES + """
+SELECT county_id, name FROM county ORDER BY county_id
+"""
+
+COUNTY_NAME_COLLISIONS_SQL = WAREHOUSE_CTES + """
+SELECT co.name, count(DISTINCT r.state_id) AS states, list_sort(list(DISTINCT s.name)) AS state_names
+FROM case_record r JOIN county co USING (county_id) JOIN state s USING (state_id)
+GROUP BY co.name
+HAVING count(DISTINCT r.state_id) > 1
+ORDER BY co.name
+"""
+
+ROUTE_DISTANCE_CONFLICTS_SQL = WAREHOUSE_CTES + """
+SELECT o.code AS origin, d.code AS dest, r.distances, r.flights
+FROM (SELECT origin_airport_id, destination_airport_id, list_sort(list(DISTINCT distance)) AS distances,
+             count(*) AS flights, count(DISTINCT distance) AS k
+      FROM flight GROUP BY 1, 2) r
+JOIN airport o ON o.airport_id = r.origin_airport_id
+JOIN airport d ON d.airport_id = r.destination_airport_id
+WHERE r.k > 1
+ORDER BY origin, dest
+"""
+
+AIRPORT_STATE_MISMATCHES_SQL = WAREHOUSE_CTES + """
+, written AS (
+  SELECT airport_id, code,
+    CASE WHEN strpos(name, ':') > 0 AND strpos(split_part(name, ':', 1), ', ') > 0
+         THEN regexp_extract(split_part(name, ':', 1), '.*, (.*)$', 1) END AS airport_state
+  FROM airport
+)
+SELECT w.code AS airport, w.airport_state, s.code AS flight_state, count(*) AS flights
+FROM flight f JOIN written w ON w.airport_id = f.origin_airport_id
+JOIN state s ON s.state_id = f.origin_state_id
+WHERE w.airport_state IS NOT NULL AND w.airport_state <> s.code
+GROUP BY 1, 2, 3
+ORDER BY 1, 3
+"""
+
+UNUSED_LOOKUP_ROWS_SQL = WAREHOUSE_CTES + """
+SELECT 'airline' AS dim, airline_id AS id, code, name FROM airline
+ WHERE airline_id NOT IN (SELECT airline_id FROM flight)
+UNION ALL
+SELECT 'airport', airport_id, code, name FROM airport
+ WHERE airport_id NOT IN (SELECT origin_airport_id FROM flight UNION SELECT destination_airport_id FROM flight)
+UNION ALL
+SELECT 'state', state_id, code, name FROM state
+ WHERE state_id NOT IN (SELECT origin_state_id FROM flight UNION SELECT destination_state_id FROM flight
+                        UNION SELECT state_id FROM case_record)
+ORDER BY dim, id
+"""
+
+FLIGHTS_CASES_CORRELATION_BY_STATE_SQL = WAREHOUSE_CTES + """
+, rows AS (
+  SELECT d.state_id, CAST(d.number_of_flights AS DOUBLE) AS x, CAST(COALESCE(n.new_cases, 0) AS DOUBLE) AS y
+  FROM departures d LEFT JOIN state_day_new n ON n.state_id = d.state_id AND n.date = d.date
+)
+SELECT s.name AS state, count(*) AS days,
+       CASE WHEN count(*) >= 2 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END AS correlation
+FROM rows JOIN state s USING (state_id)
+GROUP BY rows.state_id, s.name
+ORDER BY rows.state_id
+"""
+
+STANDIN_FLIGHTS_BY_STATE_SQL = """
+WITH items AS (
+  SELECT CAST(l.l_shipdate AS DATE) AS date, n.n_nationkey, n.n_name
+  FROM lineitem l
+  JOIN supplier so ON so.s_suppkey = l.l_suppkey
+  JOIN nation n ON n.n_nationkey = so.s_nationkey
+  WHERE l.l_shipdate IS NOT NULL
+    AND EXISTS (SELECT 1 FROM supplier sd JOIN nation nd ON nd.n_nationkey = sd.s_nationkey
+                WHERE sd.s_suppkey = l.l_partkey % 10)
+    AND EXISTS (SELECT 1 FROM region r WHERE r.r_regionkey = l.l_partkey % 5)
+)
+SELECT date, n_name AS name, count(*) AS number_of_flights
+FROM items GROUP BY date, n_nationkey, n_name ORDER BY date, n_nationkey
+"""
+
+STANDIN_FLIGHTS_VS_NEW_CASES_SQL = """
+WITH items AS (
+  SELECT CAST(l.l_shipdate AS DATE) AS date, n.n_nationkey, n.n_name
+  FROM lineitem l
+  JOIN supplier so ON so.s_suppkey = l.l_suppkey
+  JOIN nation n ON n.n_nationkey = so.s_nationkey
+  WHERE l.l_shipdate IS NOT NULL
+    AND EXISTS (SELECT 1 FROM supplier sd JOIN nation nd ON nd.n_nationkey = sd.s_nationkey
+                WHERE sd.s_suppkey = l.l_partkey % 10)
+    AND EXISTS (SELECT 1 FROM region r WHERE r.r_regionkey = l.l_partkey % 5)
+),
+flights AS (SELECT date, n_nationkey, n_name, count(*) AS number_of_flights FROM items GROUP BY ALL),
+ords AS (
+  SELECT CAST(o.o_orderdate AS DATE) AS date, c.c_nationkey AS nk, c.c_mktsegment AS seg
+  FROM orders o JOIN customer c ON c.c_custkey = o.o_custkey
+  WHERE o.o_orderdate IS NOT NULL AND c.c_nationkey IN (SELECT n_nationkey FROM nation)
+),
+recs AS (
+  SELECT DISTINCT a.date, a.nk, a.seg,
+         (SELECT count(*) FROM ords b WHERE b.nk = a.nk AND b.seg IS NOT DISTINCT FROM a.seg AND b.date <= a.date) AS cases
+  FROM ords a
+),
+tot AS (SELECT date, nk, sum(cases) AS total FROM recs GROUP BY date, nk),
+new AS (
+  SELECT cur.date, cur.nk, cur.total - COALESCE(prev.total, 0) AS new_cases
+  FROM tot cur LEFT JOIN tot prev ON prev.nk = cur.nk AND prev.date = cur.date - INTERVAL 1 DAY
+)
+SELECT f.date, f.n_name AS state, f.number_of_flights, CAST(COALESCE(n.new_cases, 0) AS BIGINT) AS number_of_new_cases
+FROM flights f LEFT JOIN new n ON n.nk = f.n_nationkey AND n.date = f.date
+ORDER BY f.date, f.n_nationkey
+"""
+
+EQUIVALENT_SQL.update(
+    {
+        "late_flight_rows": LATE_FLIGHT_ROWS_SQL,
+        "quarantine_flight_rows": QUARANTINE_FLIGHT_ROWS_SQL,
+        "quarantine_case_rows": QUARANTINE_CASE_ROWS_SQL,
+        "repeated_flight_rows": REPEATED_FLIGHT_ROWS_SQL,
+        "load_county_dim": LOAD_COUNTY_DIM_SQL,
+        "county_name_collisions": COUNTY_NAME_COLLISIONS_SQL,
+        "route_distance_conflicts": ROUTE_DISTANCE_CONFLICTS_SQL,
+        "airport_state_mismatches": AIRPORT_STATE_MISMATCHES_SQL,
+        "unused_lookup_rows": UNUSED_LOOKUP_ROWS_SQL,
+        "flights_cases_correlation_by_state": FLIGHTS_CASES_CORRELATION_BY_STATE_SQL,
+    }
+)
+
+# The stand-in reports read the shared order tables rather than the raw flight tables.
+STANDIN_SQL = {
+    "standin_flights_by_state": STANDIN_FLIGHTS_BY_STATE_SQL,
+    "standin_flights_vs_new_cases": STANDIN_FLIGHTS_VS_NEW_CASES_SQL,
+}

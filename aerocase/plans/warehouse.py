@@ -112,7 +112,7 @@ def load_flights(
 
 def load_county_dim(spark: SparkSession, raw: RawInputs, location: str) -> DataFrame:
     replace_table(load.build_county_dim(raw.county_reports), table_path(location, "county"))
-    return read_table(spark, table_path(location, "county"))
+    return read_table(spark, table_path(location, "county")).orderBy("county_id")
 
 
 def load_case_records(spark: SparkSession, raw: RawInputs, location: str, strict: bool = False) -> DataFrame:

@@ -155,6 +155,7 @@ LENGTH_LIMITS = {
     "airline": {"code": 255, "name": 255},
     "airport": {"code": 255, "name": 255},
     "state": {"code": 255, "name": 255},
+    "county": {"name": 255},
     "flight": {"tail_number": 10},
 }
 

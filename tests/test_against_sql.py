@@ -8,9 +8,11 @@ import duckdb
 import pytest
 
 from aerocase.plans import jobs
-from aerocase.plans.equivalent_sql import EQUIVALENT_SQL
+from aerocase.plans.equivalent_sql import EQUIVALENT_SQL, STANDIN_SQL
 
 RAW_TABLES = ["airline_codes", "airport_codes", "state_codes", "flight_records", "county_reports"]
+ORDER_TABLES = ["lineitem", "supplier", "nation", "region", "orders", "customer"]
+UNORDERED = {"quarantine_flight_rows", "quarantine_case_rows", "repeated_flight_rows"}
 
 
 def _norm(v):
@@ -18,12 +20,14 @@ def _norm(v):
         return round(v, 9)
     if isinstance(v, decimal.Decimal):
         return float(v)
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 
 def _duck(folder):
     con = duckdb.connect()
-    for t in RAW_TABLES:
+    for t in RAW_TABLES + ORDER_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
     return con
 
@@ -33,9 +37,11 @@ def test_queries_match_sql(spark, data_dir, folder_name):
     folder = os.path.join(data_dir, folder_name)
     con = _duck(folder)
     mismatched = []
-    for name, sql in EQUIVALENT_SQL.items():
+    for name, sql in {**EQUIVALENT_SQL, **STANDIN_SQL}.items():
         got = [tuple(_norm(x) for x in r) for r in getattr(jobs, name)(spark, folder).collect()]
         want = [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
+        if name in UNORDERED:
+            got, want = sorted(map(repr, got)), sorted(map(repr, want))
         if got != want:
             mismatched.append(name)
     assert mismatched == []
