@@ -17,7 +17,8 @@ MATCH_COLLATION = "UNICODE_CI_AI"
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 DASH_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-SLASH_DATE_PATTERN = r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$"
+# YYYY-MM-DD or YYYY/MM/DD, the same separator twice.
+DAY_PATTERN = r"^[0-9]{4}([-/])[0-9]{2}\1[0-9]{2}$"
 
 
 def col(c: Column | str) -> Column:
@@ -41,36 +42,46 @@ def blank_or_number(c: Column | str) -> Column:
     return F.coalesce(is_blank(c) | is_number(c), F.lit(False))
 
 
-def round_half_up_int(c: Column | str) -> Column:
+def round_half_up_int(c: Column | str, checked: bool = False) -> Column:
     """Round a numeric text half up to an int; NULL for blank or out-of-range text.
 
     Half-up rounding only depends on the first fractional digit, so the text is
-    cut after it and the rest of the fraction never costs precision.
+    cut after it; the cut value fits a long-backed decimal(18,1), which keeps
+    the arithmetic exact without BigDecimal. ``checked`` skips the format test
+    for text already validated as blank or a number.
     """
     c = col(c)
     head = F.regexp_extract(c, r"^([+-]?[0-9]+(\.[0-9])?)", 1)
-    return F.when(is_number(c), F.round(head.try_cast("decimal(38,1)"), 0).try_cast("int"))
+    value = F.round(head.try_cast("decimal(18,1)"), 0).try_cast("int")
+    if checked:
+        return F.when(~is_blank(c), value)
+    return F.when(is_number(c), value)
 
 
-def blank_to_zero_int(c: Column | str) -> Column:
+def blank_to_zero_int(c: Column | str, checked: bool = False) -> Column:
     """Blank becomes 0; a number rounds half up."""
     c = col(c)
-    return F.when(is_blank(c), F.lit(0)).otherwise(round_half_up_int(c))
+    return F.when(is_blank(c), F.lit(0)).otherwise(round_half_up_int(c, checked))
 
 
-def blank_to_null_int(c: Column | str) -> Column:
+def blank_to_null_int(c: Column | str, checked: bool = False) -> Column:
     """Blank becomes NULL; a number rounds half up."""
-    return round_half_up_int(c)
+    return round_half_up_int(c, checked)
 
 
-def parse_day(c: Column | str, allow_slashes: bool = True) -> Column:
-    """The calendar day written YYYY-MM-DD (or YYYY/MM/DD), NULL when not a real day."""
+def parse_day(c: Column | str, allow_slashes: bool = True, checked: bool = False) -> Column:
+    """The calendar day written YYYY-MM-DD (or YYYY/MM/DD), NULL when not a real day.
+
+    The format is tested by one pattern; the text is then cast, which yields
+    NULL for a day that does not exist (2020-02-30). ``checked`` skips the
+    pattern for text already known to match it.
+    """
     c = col(c)
-    dashed = F.when(c.rlike(DASH_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
     if not allow_slashes:
-        return dashed
-    slashed = F.when(c.rlike(SLASH_DATE_PATTERN), F.try_to_date(c, "yyyy/MM/dd"))
-    return F.coalesce(dashed, slashed)
+        cast = c.try_cast("date")
+        return cast if checked else F.when(c.rlike(DASH_DATE_PATTERN), cast)
+    cast = F.translate(c, "/", "-").try_cast("date")
+    return cast if checked else F.when(c.rlike(DAY_PATTERN), cast)
 
 
 def flag_is_y(c: Column | str) -> Column:
@@ -78,9 +89,9 @@ def flag_is_y(c: Column | str) -> Column:
     return F.coalesce(col(c) == F.lit("Y"), F.lit(False))
 
 
-def nonzero_flag(c: Column | str) -> Column:
+def nonzero_flag(c: Column | str, checked: bool = False) -> Column:
     """True when the number is nonzero after rounding, NULL when blank."""
-    return round_half_up_int(c) != F.lit(0)
+    return round_half_up_int(c, checked) != F.lit(0)
 
 
 def blank_to_empty(c: Column | str) -> Column:

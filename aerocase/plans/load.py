@@ -32,6 +32,7 @@ from aerocase.functions.columns import (
 )
 from aerocase.operators.joins import keyed_dimension, lowest_id_per_key, resolve_key, sized_broadcast, small_enough
 from aerocase.operators.keys import number_by_position, number_rows
+from aerocase.session import checkpoint_root
 from aerocase.sources.raw import LOOKUP_TABLES, POSITION_FILE, POSITION_ROW, RawInputs
 from aerocase.sources.schemas import CASE_RECORD_COLUMNS, COUNTY_REPORT_COLUMNS, FLIGHT_COLUMNS, FLIGHT_RECORD_COLUMNS
 
@@ -156,16 +157,17 @@ def valid_flight_records(flight_records: DataFrame) -> DataFrame:
 def clean_flights(valid: DataFrame, blanks: str = "zero") -> DataFrame:
     """Typed measures of valid raw rows; the five code columns stay raw for matching."""
     measure = blank_to_zero_int if blanks == "zero" else blank_to_null_int
-    date = parse_day(F.col("fl_date"))
+    # The rows passed validation, so formats need no second test.
+    date = parse_day(F.col("fl_date"), checked=True)
     return valid.select(
         date.alias("date"),
         F.month(date).alias("month"),
-        round_half_up_int(F.col("mkt_carrier_fl_num")).alias("flight_number"),
+        round_half_up_int(F.col("mkt_carrier_fl_num"), checked=True).alias("flight_number"),
         blank_to_empty(F.col("tail_num")).alias("tail_number"),
-        nonzero_flag(F.col("cancelled")).alias("cancelled"),
+        nonzero_flag(F.col("cancelled"), checked=True).alias("cancelled"),
         flag_is_y(F.col("dup")).alias("duplicate"),
-        measure(F.col("distance")).alias("distance"),
-        measure(F.col("air_time")).alias("air_time"),
+        measure(F.col("distance"), checked=True).alias("distance"),
+        measure(F.col("air_time"), checked=True).alias("air_time"),
         *[F.col(raw) for _, raw, _, _ in FLIGHT_ROLES],
         "file_name",
     )
@@ -201,23 +203,56 @@ def _keyed_roles(dims: dict[str, DataFrame], rules: FlightRules) -> dict[str, Da
     return keyed
 
 
-def unknown_flight_keys(valid: DataFrame, dims: dict[str, DataFrame], exact: bool = False) -> DataFrame:
-    """(role, value, rows): valid raw rows whose code in a role matches no lookup row."""
+def role_values(valid: DataFrame) -> DataFrame:
+    """(role, value, rows): the distinct raw code spellings of the five roles, with their row counts.
+
+    One pass over the flights; the five roles are stacked per row and
+    counted by a partial aggregate, so only one row per (role, spelling) per
+    task reaches the shuffle. The result is bounded by the number of distinct
+    spellings, not by the number of flights.
+    """
+    stacked = F.explode(
+        F.array(*[F.struct(F.lit(role).alias("role"), F.col(raw).alias("value")) for role, raw, _, _ in FLIGHT_ROLES])
+    )
+    return (
+        valid.select(stacked.alias("_p"))
+        .select("_p.role", "_p.value")
+        .groupBy("role", "value")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+
+
+def role_mapping(values: DataFrame, dims: dict[str, DataFrame], rules: FlightRules) -> DataFrame:
+    """(role, value, id): each raw spelling's matching dimension ids.
+
+    Matching (collated unless ``rules.exact``) runs over distinct spellings
+    only; a spelling held by several lookup rows maps to each of them, or to
+    the lowest id when ``rules.fan_out`` is off. Unmatched spellings are absent.
+    """
+    fits = {dim: small_enough(dims[dim]) for dim in {d for _, _, d, _ in FLIGHT_ROLES}}
     parts = []
-    for role, raw, dim, out_id in FLIGHT_ROLES:
-        key = f"_k_{out_id}"
-        keyed = keyed_dimension(dims[dim], "code", f"{dim}_id", out_id, exact=exact).select(key).distinct()
-        # Pre-aggregate by raw value so the anti join sees distinct values only.
-        values = valid.groupBy(F.col(raw).alias("value")).agg(F.count(F.lit(1)).alias("rows"))
-        value_key = F.col("value") if exact else match_key(F.col("value"))
-        unmatched = values.withColumn(key, value_key).join(sized_broadcast(keyed), key, "left_anti")
-        parts.append(unmatched.select(F.lit(role).alias("role"), "value", "rows"))
+    for role, _, dim, out_id in FLIGHT_ROLES:
+        keyed = keyed_dimension(dims[dim], "code", f"{dim}_id", out_id, exact=rules.exact)
+        mine = values.where(F.col("role") == F.lit(role)).select("role", "value")
+        key = F.col("value") if rules.exact else match_key(F.col("value"))
+        side = F.broadcast(keyed) if fits[dim] else keyed
+        matched = mine.withColumn(f"_k_{out_id}", key).join(side, f"_k_{out_id}")
+        parts.append(matched.select("role", "value", F.col(out_id).alias("id")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
+    if not rules.fan_out:
+        out = out.groupBy("role", "value").agg(F.min("id").alias("id"))
     return out
 
 
+def unknown_flight_keys(valid: DataFrame, dims: dict[str, DataFrame], exact: bool = False) -> DataFrame:
+    """(role, value, rows): valid raw rows whose code in a role matches no lookup row (NULL included)."""
+    values = role_values(valid)
+    mapped = role_mapping(values, dims, FlightRules(exact=exact)).select("role", "value").distinct()
+    return values.join(mapped, ["role", "value"], "left_anti").select("role", "value", "rows")
+
+
 def _fail_on_unknown(unknown: DataFrame, what: str) -> None:
     first = unknown.orderBy("role", "value").select("role", "value").limit(1).collect()
     if first:
@@ -234,22 +269,37 @@ def build_flights(
 ) -> DataFrame:
     """Flight fact rows (FLIGHT_COLUMNS plus file_name) from raw flight records.
 
-    ``with_ids=False`` leaves out flight_id (for streaming aggregates, which
-    need no row identity).
-
-    Valid rows are cleaned and their five codes resolved by broadcast joins on
-    the collated code. With ``on_missing='error'`` the unknown keys are looked
-    for first, and the first one (by role, then value) raises
-    :class:`UnknownKeyError` before any row is produced.
+    Valid rows are cleaned and their five codes resolved. For a batch input
+    the distinct spellings of each role are first matched against the
+    dimensions (:func:`role_mapping`) and stored in the checkpoint folder;
+    the flights then join that small mapping on the raw text with plain
+    binary hashing, so the collation is evaluated once per spelling rather
+    than once per flight. A streaming input, whose spellings are not known in
+    advance, joins the collated dimension keys directly. With
+    ``on_missing='error'`` the first unknown code (by role, then value) raises
+    :class:`UnknownKeyError` before any row is produced. ``with_ids=False``
+    leaves out flight_id (for streaming aggregates, which need no row identity).
     """
     valid = valid_flight_records(flight_records)
-    if rules.on_missing == "error":
-        _fail_on_unknown(unknown_flight_keys(valid, dims, exact=rules.exact), "code")
     facts = clean_flights(valid, rules.blanks)
-    keyed = _keyed_roles(dims, rules)
     how = "inner" if rules.on_missing == "drop" else "left"
-    for _, raw, _, out_id in FLIGHT_ROLES:
-        facts = resolve_key(facts, raw, keyed[out_id], out_id, how=how, exact=rules.exact, broadcast=False)
+    if flight_records.isStreaming:
+        if rules.on_missing == "error":
+            raise ValueError("strict loads need a batch input")
+        keyed = _keyed_roles(dims, rules)
+        for _, raw, _, out_id in FLIGHT_ROLES:
+            facts = resolve_key(facts, raw, keyed[out_id], out_id, how=how, exact=rules.exact, broadcast=False)
+    else:
+        checkpoint_root(flight_records.sparkSession)
+        values = role_values(valid).checkpoint(eager=True)
+        mapping = role_mapping(values, dims, rules).checkpoint(eager=True)
+        if rules.on_missing == "error":
+            unknown = values.join(mapping.select("role", "value").distinct(), ["role", "value"], "left_anti")
+            _fail_on_unknown(unknown, "code")
+        fits = small_enough(mapping)
+        for role, raw, _, out_id in FLIGHT_ROLES:
+            side = mapping.where(F.col("role") == F.lit(role)).select(F.col("value").alias(raw), F.col("id").alias(out_id))
+            facts = facts.join(F.broadcast(side) if fits else side, raw, how).drop(raw)
     if not with_ids:
         return facts.select(*[c for c in FLIGHT_COLUMNS if c != "flight_id"], "file_name")
     facts = facts.withColumn("flight_id", F.monotonically_increasing_id() + F.lit(id_offset))
@@ -282,12 +332,12 @@ def valid_county_reports(county_reports: DataFrame) -> DataFrame:
 
 
 def clean_cases(valid: DataFrame) -> DataFrame:
-    date = parse_day(F.col("date"), allow_slashes=False)
+    date = parse_day(F.col("date"), allow_slashes=False, checked=True)
     return valid.select(
         date.alias("date"),
         F.month(date).alias("month"),
-        blank_to_zero_int(F.col("cases")).alias("cases"),
-        blank_to_zero_int(F.col("deaths")).alias("deaths"),
+        blank_to_zero_int(F.col("cases"), checked=True).alias("cases"),
+        blank_to_zero_int(F.col("deaths"), checked=True).alias("deaths"),
         F.col("state").alias("state_text"),
         blank_to_empty(F.col("county")).alias("county_text"),
     )
@@ -303,6 +353,18 @@ def unknown_case_states(valid: DataFrame, state_dim: DataFrame) -> DataFrame:
     return unmatched.select(F.lit("state").alias("role"), "value", "rows")
 
 
+def _spelling_map(facts: DataFrame, text_col: str, keyed: DataFrame, out_id: str) -> DataFrame:
+    """(text_col, out_id) for each distinct spelling in ``facts`` that matches ``keyed``.
+
+    The collation is evaluated over distinct spellings only; the result is
+    stored in the checkpoint folder so the fact join reads a fixed, small side.
+    """
+    spellings = facts.select(text_col).where(F.col(text_col).isNotNull()).distinct()
+    key = f"_k_{out_id}"
+    matched = spellings.withColumn(key, match_key(F.col(text_col))).join(sized_broadcast(keyed), key)
+    return matched.select(text_col, out_id).checkpoint(eager=True)
+
+
 def build_case_records(
     county_reports: DataFrame,
     state_dim: DataFrame,
@@ -314,7 +376,9 @@ def build_case_records(
 
     Default: one record per matching state row; unknown states drop the row.
     Strict: an unknown state raises :class:`UnknownKeyError` first, and each
-    row takes the lowest matching state id.
+    row takes the lowest matching state id. State and county spellings are
+    matched once each and the records join the resulting small mappings on
+    the raw text (a streaming input joins the collated keys directly).
     """
     valid = valid_county_reports(county_reports)
     if strict:
@@ -324,8 +388,14 @@ def build_case_records(
     if strict:
         states = lowest_id_per_key(states, "state_id")
     counties = keyed_dimension(county_dim, "name", "county_id", "county_id")
-    facts = resolve_key(facts, "state_text", states, "state_id")
-    facts = resolve_key(facts, "county_text", counties, "county_id")
+    if county_reports.isStreaming:
+        facts = resolve_key(facts, "state_text", states, "state_id")
+        facts = resolve_key(facts, "county_text", counties, "county_id")
+    else:
+        checkpoint_root(county_reports.sparkSession)
+        for text_col, keyed, out_id in (("state_text", states, "state_id"), ("county_text", counties, "county_id")):
+            mapping = _spelling_map(facts, text_col, keyed, out_id)
+            facts = facts.join(sized_broadcast(mapping), text_col)
     facts = facts.withColumn("record_id", F.monotonically_increasing_id() + F.lit(id_offset))
     return facts.select(*CASE_RECORD_COLUMNS)
 

@@ -9,11 +9,11 @@ row's position in its file, which fixes the dimension ids.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aerocase.session import checkpoint_root
 from aerocase.sources.schemas import (
     COUNTY_REPORT_COLUMNS,
     COUNTY_REPORT_SCHEMA,
@@ -31,19 +31,31 @@ POSITION_ROW = "_row"
 
 
 def spread_input(df: DataFrame, *keys) -> DataFrame:
-    """Hash-spread ``df`` on ``keys`` when its scan has fewer splits than cores.
-
-    A large input already arrives in many splits and is left alone, so this
-    costs no shuffle at scale; a small file stored as one row group (one
-    split) would otherwise run the whole load in a single task. Spreading on
-    the delivery unit (file or month) keeps each task's rows in few output
-    partitions, so the fact writes stay a few files per partition.
+    """Hash-spread a large input read in fewer splits than cores.
+
+    An input in many splits is left alone, so this costs no shuffle at scale,
+    and so is an input no bigger than Spark's cost of opening a file
+    (``spark.sql.files.openCostInBytes``), which one task reads quickly. A
+    larger input in few splits (an unsplittable file, or a big single row
+    group) would otherwise run every scan of the load in one task: it is
+    spread once on ``keys`` and the spread copy is stored in the checkpoint
+    folder, so later scans read it in parallel. Spreading on the delivery unit
+    (file or month) keeps each task's rows in few output partitions.
     """
     spark = df.sparkSession
     target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, *keys)
-    return df
+    open_cost = int(spark.conf.get("spark.sql.files.openCostInBytes", "4194304").rstrip("b"))
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    if estimated_bytes(df) <= open_cost:
+        return df
+    checkpoint_root(spark)
+    return df.repartition(target, *keys).checkpoint(eager=True)
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (for file scans, the bytes on disk)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _csv_reader(spark: SparkSession, schema):
@@ -100,18 +112,34 @@ def _paths(path: str | list[str]) -> list[str]:
     return [path] if isinstance(path, str) else list(path)
 
 
-@dataclass
 class RawInputs:
-    """The five raw inputs of one import, as lazy DataFrames."""
+    """The five raw inputs of one import.
+
+    Each input is given as a DataFrame or as a function returning one; a
+    function is called on first use only, so a job that never touches an
+    input never reads it.
+    """
+
+    NAMES = ("airline_codes", "airport_codes", "state_codes", "flight_records", "county_reports")
+
+    def __init__(self, airline_codes, airport_codes, state_codes, flight_records, county_reports):
+        self._given = dict(zip(self.NAMES, (airline_codes, airport_codes, state_codes, flight_records, county_reports)))
+        self._frames: dict[str, DataFrame] = {}
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            given = self._given[name]
+            self._frames[name] = given if isinstance(given, DataFrame) else given()
+        return self._frames[name]
 
-    airline_codes: DataFrame
-    airport_codes: DataFrame
-    state_codes: DataFrame
-    flight_records: DataFrame
-    county_reports: DataFrame
+    airline_codes = property(lambda self: self._get("airline_codes"))
+    airport_codes = property(lambda self: self._get("airport_codes"))
+    state_codes = property(lambda self: self._get("state_codes"))
+    flight_records = property(lambda self: self._get("flight_records"))
+    county_reports = property(lambda self: self._get("county_reports"))
 
     def lookup(self, dim: str) -> DataFrame:
-        return getattr(self, LOOKUP_TABLES[dim])
+        return self._get(LOOKUP_TABLES[dim])
 
 
 def read_raw_folder(spark: SparkSession, folder: str) -> RawInputs:
@@ -124,8 +152,8 @@ def read_raw_folder(spark: SparkSession, folder: str) -> RawInputs:
         airline_codes=read_lookup(spark, p("airline_codes")),
         airport_codes=read_lookup(spark, p("airport_codes")),
         state_codes=read_lookup(spark, p("state_codes")),
-        flight_records=spread_input(read_flight_records(spark, p("flight_records")), F.col("file_name")),
-        county_reports=spread_input(read_county_reports(spark, p("county_reports")), F.substring("date", 1, 7)),
+        flight_records=lambda: spread_input(read_flight_records(spark, p("flight_records")), F.col("file_name")),
+        county_reports=lambda: spread_input(read_county_reports(spark, p("county_reports")), F.substring("date", 1, 7)),
     )
 
 
@@ -146,6 +174,6 @@ def read_csv_inputs(
         airline_codes=read_lookup(spark, airline, "csv"),
         airport_codes=read_lookup(spark, airport, "csv"),
         state_codes=read_lookup(spark, state, "csv"),
-        flight_records=read_flight_records(spark, flights, "csv"),
-        county_reports=read_county_reports(spark, cases, "csv"),
+        flight_records=lambda: spread_input(read_flight_records(spark, flights, "csv"), F.col("file_name")),
+        county_reports=lambda: spread_input(read_county_reports(spark, cases, "csv"), F.substring("date", 1, 7)),
     )
