@@ -183,6 +183,58 @@ def flights_cases_correlation_by_state(wh: Warehouse) -> DataFrame:
     return out.orderBy("state_id").select("state", "days", corr.alias("correlation"))
 
 
+def trailing_week_flights_vs_new_cases(wh: Warehouse, days: int = 7) -> DataFrame:
+    """Per state-day with departures: departures and new cases over that day and the ``days - 1`` before it.
+
+    The window is a calendar range, not a row count: a day with no departures
+    and no case record adds 0, and a day with case records but no departures
+    still adds its new cases. Both series are first reduced to one row per
+    state and day, so each state's window holds at most one row per calendar
+    day however many flights or county records that state has.
+    """
+    f = departures_per_state_day(wh)
+    c = state_day_new_cases(wh).select("date", "state_id", "new")
+    day = f.join(c, ["date", "state_id"], "full").select(
+        "date",
+        "state_id",
+        F.col("number_of_flights").isNotNull().alias("_has_flights"),
+        F.coalesce(F.col("number_of_flights"), F.lit(0)).alias("flights"),
+        F.coalesce(F.col("new"), F.lit(0)).alias("new"),
+    )
+    w = Window.partitionBy("state_id").orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
+    rolled = day.select(
+        "date",
+        "state_id",
+        "_has_flights",
+        F.sum("flights").over(w).cast("bigint").alias("number_of_flights_7d"),
+        F.sum("new").over(w).cast("bigint").alias("number_of_new_cases_7d"),
+    ).where(F.col("_has_flights"))
+    out = _label(rolled, wh.state, "state_id", "state_id", {"name": "state"})
+    return out.orderBy("date", "state_id").select("date", "state", "number_of_flights_7d", "number_of_new_cases_7d")
+
+
+def new_cases_per_departure_by_state(wh: Warehouse) -> DataFrame:
+    """Per origin state: departures and new cases summed over the flagship rows, and their ratio.
+
+    Only state-days with departures count, each with its new cases (0
+    without a record), so the ratio reads as new cases reported per departing
+    flight on flying days.
+    """
+    f = departures_per_state_day(wh)
+    c = state_day_new_cases(wh).select("date", "state_id", "new")
+    per = (
+        f.join(c, ["date", "state_id"], "left")
+        .groupBy("state_id")
+        .agg(
+            F.sum("number_of_flights").cast("bigint").alias("departures"),
+            F.sum(F.coalesce(F.col("new"), F.lit(0))).cast("bigint").alias("new_cases"),
+        )
+    )
+    out = _label(per, wh.state, "state_id", "state_id", {"name": "state"})
+    ratio = F.col("new_cases").cast("double") / F.col("departures").cast("double")
+    return out.orderBy("state_id").select("state", "departures", "new_cases", ratio.alias("new_cases_per_departure"))
+
+
 def flights_by_state_month(wh: Warehouse) -> DataFrame:
     f = wh.flight.groupBy("month", F.col("origin_state_id").alias("state_id")).agg(
         F.count(F.lit(1)).alias("number_of_flights")

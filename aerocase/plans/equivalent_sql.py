@@ -490,8 +490,43 @@ FROM flights f LEFT JOIN new n ON n.nk = f.n_nationkey AND n.date = f.date
 ORDER BY f.date, f.n_nationkey
 """
 
+# The trailing week as a self-join over the seven calendar days, an
+# independent check of the range window the Spark plan uses.
+TRAILING_WEEK_FLIGHTS_VS_NEW_CASES_SQL = WAREHOUSE_CTES + """
+, state_days AS (
+  SELECT COALESCE(d.date, n.date) AS date, COALESCE(d.state_id, n.state_id) AS state_id,
+         d.number_of_flights AS flights, COALESCE(n.new_cases, 0) AS new_cases
+  FROM departures d FULL OUTER JOIN state_day_new n ON n.state_id = d.state_id AND n.date = d.date
+)
+SELECT cur.date, s.name AS state,
+       CAST(sum(COALESCE(w.flights, 0)) AS BIGINT) AS number_of_flights_7d,
+       CAST(sum(w.new_cases) AS BIGINT) AS number_of_new_cases_7d
+FROM state_days cur
+JOIN state_days w ON w.state_id = cur.state_id
+  AND w.date BETWEEN cur.date - INTERVAL 6 DAY AND cur.date
+JOIN state s ON s.state_id = cur.state_id
+WHERE cur.flights IS NOT NULL
+GROUP BY cur.date, cur.state_id, s.name
+ORDER BY cur.date, cur.state_id
+"""
+
+NEW_CASES_PER_DEPARTURE_BY_STATE_SQL = WAREHOUSE_CTES + """
+, per AS (
+  SELECT d.state_id, CAST(sum(d.number_of_flights) AS BIGINT) AS departures,
+         CAST(sum(COALESCE(n.new_cases, 0)) AS BIGINT) AS new_cases
+  FROM departures d LEFT JOIN state_day_new n ON n.state_id = d.state_id AND n.date = d.date
+  GROUP BY d.state_id
+)
+SELECT s.name AS state, per.departures, per.new_cases,
+       CAST(per.new_cases AS DOUBLE) / CAST(per.departures AS DOUBLE) AS new_cases_per_departure
+FROM per JOIN state s USING (state_id)
+ORDER BY per.state_id
+"""
+
 EQUIVALENT_SQL.update(
     {
+        "trailing_week_flights_vs_new_cases": TRAILING_WEEK_FLIGHTS_VS_NEW_CASES_SQL,
+        "new_cases_per_departure_by_state": NEW_CASES_PER_DEPARTURE_BY_STATE_SQL,
         "late_flight_rows": LATE_FLIGHT_ROWS_SQL,
         "quarantine_flight_rows": QUARANTINE_FLIGHT_ROWS_SQL,
         "quarantine_case_rows": QUARANTINE_CASE_ROWS_SQL,

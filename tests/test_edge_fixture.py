@@ -79,6 +79,26 @@ def test_flights_by_state_and_flagship(edge):
     ]
 
 
+def test_trailing_week_spans_calendar_days(edge):
+    wh = edge[3]
+    # 2020-03-01 has no Washington flights or records, yet stays inside the range;
+    # New York's case-only 2020-02-29 adds to its flying day 2020-03-01.
+    assert [tuple(r) for r in analyses.trailing_week_flights_vs_new_cases(wh).collect()] == [
+        (D(2020, 2, 28), "Washington", 1, 0),
+        (D(2020, 2, 29), "Washington", 3, 15),
+        (D(2020, 3, 1), "New York", 1, 9),
+        (D(2020, 3, 2), "Washington", 4, 41),
+        (D(2020, 3, 3), "Washington", 5, 39),
+    ]
+    three = [tuple(r) for r in analyses.trailing_week_flights_vs_new_cases(wh, days=3).collect()]
+    assert three[-2:] == [(D(2020, 3, 2), "Washington", 3, 41), (D(2020, 3, 3), "Washington", 2, 24)]
+
+
+def test_new_cases_per_departure(edge):
+    rows = [tuple(r) for r in analyses.new_cases_per_departure_by_state(edge[3]).collect()]
+    assert rows == [("Washington", 5, 39, 7.8), ("New York", 1, 7, 7.0)]
+
+
 def test_fact_reports(edge):
     wh = edge[3]
     assert [tuple(r) for r in analyses.airline_ranking(wh).collect()] == [("Example Air", 4), ('Sample "Jet" Lines', 2)]
