@@ -290,9 +290,13 @@ def top_airports(wh: Warehouse, k: int = 10) -> DataFrame:
     a = wh.flight.groupBy(F.col("origin_airport_id").alias("airport_id")).agg(
         F.count(F.lit(1)).alias("number_of_flights_departing")
     )
-    # Rank is computed over the per-airport aggregate: one row per airport.
-    a = a.withColumn("rank", F.rank().over(Window.orderBy(F.desc("number_of_flights_departing"))).cast("int"))
-    top = a.where(F.col("rank") <= k)
+    n = F.col("number_of_flights_departing")
+    # An airport's rank is at most k exactly when its count reaches the k-th
+    # largest count. That count comes from a distributed top-k (each task keeps
+    # k rows) as a scalar subquery, so only the winners and their ties are ranked.
+    kth = a.orderBy(n.desc()).limit(k).agg(F.min(n)).scalar()
+    top = a.where(n >= kth)
+    top = top.withColumn("rank", F.rank().over(Window.orderBy(n.desc())).cast("int"))
     out = _label(top, wh.airport, "airport_id", "airport_id", {"code": "code", "name": "name"})
     return out.orderBy("rank", "airport_id").select("rank", "code", "name", "number_of_flights_departing")
 
@@ -417,8 +421,8 @@ def approx_heavy_airports(wh: Warehouse, min_share: float = 0.01) -> DataFrame:
     row per airport), so the reported shares carry no estimation error.
     """
     per = wh.flight.groupBy(F.col("origin_airport_id").alias("airport_id")).agg(F.count(F.lit(1)).alias("n"))
-    # The total is taken over the per-airport aggregate, one row per airport.
-    total = F.sum("n").over(Window.partitionBy())
+    # The total is a scalar subquery over the per-airport counts.
+    total = per.agg(F.sum("n")).scalar()
     shares = per.select("airport_id", (F.col("n") / total).alias("share"))
     heavy = shares.where(F.col("share") >= F.lit(min_share))
     out = _label(heavy, wh.airport, "airport_id", "airport_id", {"code": "code"})

@@ -91,3 +91,26 @@ def test_county_dim_groups_spellings(spark):
     reports = spark.createDataFrame([("Bay",), ("bay",), ("Bäy",), ("Cove",), ("",), (None,)], "county string")
     got = sorted(tuple(r) for r in load.build_county_dim(reports).collect())
     assert got == [(1, ""), (2, "Bay"), (3, "Cove")]
+
+
+def _airport_warehouse(spark, departures):
+    """A warehouse holding only airports and their departing flights; other tables are unused."""
+    from aerocase.plans.warehouse import Warehouse
+
+    airports = spark.createDataFrame([(i, f"A{i:02d}", f"Airport {i}") for i in departures], "airport_id int, code string, name string")
+    flights = spark.createDataFrame([(i,) for i, n in departures.items() for _ in range(n)], "origin_airport_id int")
+    empty = spark.createDataFrame([], "id int")
+    return Warehouse(airline=empty, airport=airports, state=empty, county=empty, flight=flights, case_record=empty)
+
+
+def test_top_airports_keep_boundary_ties(spark):
+    from aerocase.plans import analyses
+
+    # Counts: 9, then three airports tied at 5, then 3 and 1.
+    wh = _airport_warehouse(spark, {1: 5, 2: 9, 3: 5, 4: 3, 5: 5, 6: 1})
+    rows = [(r.rank, r.code, r.number_of_flights_departing) for r in analyses.top_airports(wh, 2).collect()]
+    assert rows == [(1, "A02", 9), (2, "A01", 5), (2, "A03", 5), (2, "A05", 5)]
+    assert [r.rank for r in analyses.top_airports(wh, 5).collect()] == [1, 2, 2, 2, 5]
+    assert len(analyses.top_airports(wh, 100).collect()) == 6
+    shares = [(r.code, r.share) for r in analyses.approx_heavy_airports(wh, min_share=0.15).collect()]
+    assert shares == [("A02", 9 / 28), ("A01", 5 / 28), ("A03", 5 / 28), ("A05", 5 / 28)]
