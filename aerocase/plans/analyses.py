@@ -213,6 +213,28 @@ def trailing_week_flights_vs_new_cases(wh: Warehouse, days: int = 7) -> DataFram
     return out.orderBy("date", "state_id").select("date", "state", "number_of_flights_7d", "number_of_new_cases_7d")
 
 
+def flights_vs_later_new_cases(wh: Warehouse, lag_days: int = 14) -> DataFrame:
+    """Per state-day with departures: its departures beside the new cases reported ``lag_days`` later.
+
+    New cases are those of the flagship (the change against the previous
+    calendar day), read on the shifted day; a state without a record on that
+    day shows 0. The shift is an equi-join on the date moved back by the lag,
+    so both sides stay one row per state and day.
+    """
+    f = departures_per_state_day(wh)
+    c = state_day_new_cases(wh).select(
+        F.date_sub("date", lag_days).alias("date"), "state_id", F.col("new").alias("later")
+    )
+    joined = f.join(c, ["date", "state_id"], "left")
+    out = _label(joined, wh.state, "state_id", "state_id", {"name": "state"})
+    return out.orderBy("date", "state_id").select(
+        "date",
+        "state",
+        "number_of_flights",
+        F.coalesce(F.col("later"), F.lit(0)).alias("number_of_new_cases_later"),
+    )
+
+
 def new_cases_per_departure_by_state(wh: Warehouse) -> DataFrame:
     """Per origin state: departures and new cases summed over the flagship rows, and their ratio.
 

@@ -523,9 +523,17 @@ FROM per JOIN state s USING (state_id)
 ORDER BY per.state_id
 """
 
+FLIGHTS_VS_LATER_NEW_CASES_SQL = WAREHOUSE_CTES + """
+SELECT d.date, s.name AS state, d.number_of_flights, COALESCE(n.new_cases, 0) AS number_of_new_cases_later
+FROM departures d JOIN state s USING (state_id)
+LEFT JOIN state_day_new n ON n.state_id = d.state_id AND n.date = d.date + INTERVAL 14 DAY
+ORDER BY d.date, d.state_id
+"""
+
 EQUIVALENT_SQL.update(
     {
         "trailing_week_flights_vs_new_cases": TRAILING_WEEK_FLIGHTS_VS_NEW_CASES_SQL,
+        "flights_vs_later_new_cases": FLIGHTS_VS_LATER_NEW_CASES_SQL,
         "new_cases_per_departure_by_state": NEW_CASES_PER_DEPARTURE_BY_STATE_SQL,
         "late_flight_rows": LATE_FLIGHT_ROWS_SQL,
         "quarantine_flight_rows": QUARANTINE_FLIGHT_ROWS_SQL,

@@ -125,6 +125,7 @@ case_only_state_days = _over_warehouse(analyses.case_only_state_days)
 flights_cases_correlation_by_state = _over_warehouse(analyses.flights_cases_correlation_by_state)
 trailing_week_flights_vs_new_cases = _over_warehouse(analyses.trailing_week_flights_vs_new_cases)
 new_cases_per_departure_by_state = _over_warehouse(analyses.new_cases_per_departure_by_state)
+flights_vs_later_new_cases = _over_warehouse(analyses.flights_vs_later_new_cases)
 flights_by_state_month = _over_warehouse(analyses.flights_by_state_month)
 busiest_day_by_state = _over_warehouse(analyses.busiest_day_by_state)
 airline_ranking_by_month = _over_warehouse(analyses.airline_ranking_by_month)

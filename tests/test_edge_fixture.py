@@ -94,6 +94,20 @@ def test_trailing_week_spans_calendar_days(edge):
     assert three[-2:] == [(D(2020, 3, 2), "Washington", 3, 41), (D(2020, 3, 3), "Washington", 2, 24)]
 
 
+def test_later_new_cases_read_the_shifted_day(edge):
+    wh = edge[3]
+    one = [tuple(r) for r in analyses.flights_vs_later_new_cases(wh, lag_days=1).collect()]
+    assert one == [
+        (D(2020, 2, 28), "Washington", 1, 15),
+        (D(2020, 2, 29), "Washington", 2, 0),
+        (D(2020, 3, 1), "New York", 1, 0),
+        (D(2020, 3, 2), "Washington", 1, -2),
+        (D(2020, 3, 3), "Washington", 1, 0),
+    ]
+    two = [r.number_of_new_cases_later for r in analyses.flights_vs_later_new_cases(wh, lag_days=2).collect()]
+    assert two == [0, 26, 0, 0, 0]
+
+
 def test_new_cases_per_departure(edge):
     rows = [tuple(r) for r in analyses.new_cases_per_departure_by_state(edge[3]).collect()]
     assert rows == [("Washington", 5, 39, 7.8), ("New York", 1, 7, 7.0)]
