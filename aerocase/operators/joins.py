@@ -1,8 +1,8 @@
 """Dimension joins with a checked broadcast.
 
-A dimension side is broadcast only after its row count is checked against a
-limit; above it the join is left to a shuffle join, which Catalyst and AQE
-plan. String keys are compared under the matching collation: the collated key
+A dimension side is broadcast only after its row count and payload size are
+checked against limits; above either the join is left to a shuffle join,
+which Catalyst and AQE plan. String keys are compared under the matching collation: the collated key
 is projected as a column first, which lets Spark hash on its collation key and
 keep a broadcast hash join (a collate() inside the join condition would fall
 back to a sort-merge join).
@@ -12,16 +12,69 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    BooleanType,
+    ByteType,
+    DateType,
+    DecimalType,
+    FloatType,
+    IntegerType,
+    MapType,
+    ShortType,
+    StringType,
+    StructType,
+)
 
 from aerocase.functions.columns import match_key
 
-# Dimensions up to this many rows are broadcast to every executor.
+# Dimensions up to this many rows, and this many bytes of column values, are
+# broadcast to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def small_enough(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows (counted, not estimated)."""
-    return df.limit(limit + 1).count() <= limit
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
+
+
+def _fixed_width(data_type) -> int:
+    """Bytes of a fixed-width value: 1, 2, 4, 8 or 16 (decimals)."""
+    if isinstance(data_type, (BooleanType, ByteType)):
+        return 1
+    if isinstance(data_type, ShortType):
+        return 2
+    if isinstance(data_type, DecimalType):
+        return 16
+    if isinstance(data_type, (DateType, FloatType, IntegerType)):
+        return 4
+    return 8
+
+
+def _value_bytes(df: DataFrame):
+    """Bytes of one row's values: text and binary by length, nested values by
+    the length of their JSON text, other types by their fixed width."""
+    sizes = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            sizes.append(F.coalesce(F.octet_length(c), F.lit(0)).cast("long"))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            sizes.append(F.coalesce(F.octet_length(F.to_json(c)), F.lit(0)).cast("long"))
+        else:
+            sizes.append(F.lit(_fixed_width(field.dataType)).cast("long"))
+    total = F.lit(0).cast("long")
+    for size in sizes:
+        total = total + size
+    return total
+
+
+def small_enough(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """True when ``df`` has at most ``limit`` rows and ``max_bytes`` bytes of values (measured, not estimated).
+
+    One job reads at most ``limit + 1`` rows, so the check itself stays
+    bounded however large ``df`` is.
+    """
+    head = df.limit(limit + 1)
+    rows, size = head.agg(F.count(F.lit(1)), F.sum(_value_bytes(head))).first()
+    return rows <= limit and (size or 0) <= max_bytes
 
 
 def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -114,3 +114,16 @@ def test_top_airports_keep_boundary_ties(spark):
     assert len(analyses.top_airports(wh, 100).collect()) == 6
     shares = [(r.code, r.share) for r in analyses.approx_heavy_airports(wh, min_share=0.15).collect()]
     assert shares == [("A02", 9 / 28), ("A01", 5 / 28), ("A03", 5 / 28), ("A05", 5 / 28)]
+
+
+def test_broadcast_check_bounds_rows_and_bytes(spark):
+    from aerocase.functions.columns import match_key
+    from aerocase.operators.joins import small_enough
+
+    df = spark.createDataFrame([("x" * 100, 1), ("y" * 100, 2), (None, 3)], "name string, id int")
+    # Two 100-byte names, one NULL, and three 4-byte ints: 212 bytes.
+    assert small_enough(df, limit=3, max_bytes=212)
+    assert not small_enough(df, limit=3, max_bytes=211)
+    assert not small_enough(df, limit=2, max_bytes=10_000)
+    keyed = df.select(match_key(F.col("name")).alias("_k"), "id")
+    assert small_enough(keyed, limit=3, max_bytes=212)
