@@ -201,16 +201,19 @@ def trailing_week_flights_vs_new_cases(wh: Warehouse, days: int = 7) -> DataFram
         F.coalesce(F.col("number_of_flights"), F.lit(0)).alias("flights"),
         F.coalesce(F.col("new"), F.lit(0)).alias("new"),
     )
+    if days < 1:
+        raise ValueError("days must be a positive integer")
     w = Window.partitionBy("state_id").orderBy(F.unix_date("date")).rangeBetween(-(days - 1), 0)
+    flights_col, cases_col = f"number_of_flights_{days}d", f"number_of_new_cases_{days}d"
     rolled = day.select(
         "date",
         "state_id",
         "_has_flights",
-        F.sum("flights").over(w).cast("bigint").alias("number_of_flights_7d"),
-        F.sum("new").over(w).cast("bigint").alias("number_of_new_cases_7d"),
+        F.sum("flights").over(w).cast("bigint").alias(flights_col),
+        F.sum("new").over(w).cast("bigint").alias(cases_col),
     ).where(F.col("_has_flights"))
     out = _label(rolled, wh.state, "state_id", "state_id", {"name": "state"})
-    return out.orderBy("date", "state_id").select("date", "state", "number_of_flights_7d", "number_of_new_cases_7d")
+    return out.orderBy("date", "state_id").select("date", "state", flights_col, cases_col)
 
 
 def flights_vs_later_new_cases(wh: Warehouse, lag_days: int = 14) -> DataFrame:

@@ -90,8 +90,11 @@ def test_trailing_week_spans_calendar_days(edge):
         (D(2020, 3, 2), "Washington", 4, 41),
         (D(2020, 3, 3), "Washington", 5, 39),
     ]
-    three = [tuple(r) for r in analyses.trailing_week_flights_vs_new_cases(wh, days=3).collect()]
-    assert three[-2:] == [(D(2020, 3, 2), "Washington", 3, 41), (D(2020, 3, 3), "Washington", 2, 24)]
+    three = analyses.trailing_week_flights_vs_new_cases(wh, days=3)
+    assert three.columns[2:] == ["number_of_flights_3d", "number_of_new_cases_3d"]
+    assert [tuple(r) for r in three.collect()][-2:] == [
+        (D(2020, 3, 2), "Washington", 3, 41), (D(2020, 3, 3), "Washington", 2, 24)
+    ]
 
 
 def test_later_new_cases_read_the_shifted_day(edge):
