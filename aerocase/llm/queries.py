@@ -6,10 +6,12 @@ returns the full result over the whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerocase.llm import decontaminate, secret_ledger
+from aerocase.llm import decontaminate, packing, secret_ledger
 from aerocase.session import work_location
 
 
@@ -39,3 +41,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"), _sha256(F.concat_ws(",", "items")).alias("items_sha256"), (n_hit > 0).alias("contaminated")
     )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each tokenised document lies in sequences of at most 2048 tokens."""
+    pieces, _ = packing.pack(_table(spark, folder, "documents"), "doc_id", "text", os.environ["TOKENIZER_DIR"])
+    return pieces.drop("row").withColumnRenamed("key", "doc_id")
