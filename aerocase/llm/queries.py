@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerocase.llm import decontaminate, packing, secret_ledger
+from aerocase.llm import decontaminate, packing, secret_ledger, simhash
 from aerocase.session import work_location
 
 
@@ -47,3 +47,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each tokenised document lies in sequences of at most 2048 tokens."""
     pieces, _ = packing.pack(_table(spark, folder, "documents"), "doc_id", "text", os.environ["TOKENIZER_DIR"])
     return pieces.drop("row").withColumnRenamed("key", "doc_id")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash of each document over three-word shingles, and its group linked by at most three differing bits."""
+    groups = simhash.near_duplicates(_table(spark, folder, "documents"), "doc_id", "text", shingle=3, radius=3)
+    return groups.select(F.col("key").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))
