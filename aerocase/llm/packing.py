@@ -14,8 +14,8 @@ driver has the same size for any corpus.
 
 from __future__ import annotations
 
-import base64
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerocase.llm.arrays import append_columns
+from aerocase.llm.vocabulary import load_ranks
 from aerocase.session import work_location
 
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"
 
 
@@ -38,14 +38,9 @@ def _encoder(folder: str, end_id: int):
     """
 
     def worker():
-        import re
-
-        import tiktoken
         from tokenizers import Tokenizer
 
-        with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as f:
-            ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
-        fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        fast = load_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken"))
         exact = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
         unsure = re.compile(r"[\x1c-\x1f\x85]|[^\x00-ԯḀ-⁯₠-₿　-ヿ一-龥가-힣ﬀ-ﬆ�]|" + re.escape(SPECIAL))
 

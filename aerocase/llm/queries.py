@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerocase.llm import decontaminate, packing, secret_ledger, simhash
+from aerocase.llm import decontaminate, languages, packing, quality, secret_ledger, simhash
 from aerocase.session import work_location
 
 
@@ -53,3 +53,17 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash of each document over three-word shingles, and its group linked by at most three differing bits."""
     groups = simhash.near_duplicates(_table(spark, folder, "documents"), "doc_id", "text", shingle=3, radius=3)
     return groups.select(F.col("key").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main language of each document, by a model that never saw a quarter of them."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = languages.fit(documents.where(~held_out), "text", "lang", F.xxhash64("doc_id"))
+    found = languages.identify(documents, "text", model, ["doc_id"])
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), F.col("language_share").alias("score"), "languages")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Word, line and tokenizer statistics of each document, and whether it is kept."""
+    return quality.judge(_table(spark, folder, "documents"), "text", os.environ["TOKENIZER_DIR"], keep=["doc_id"])
