@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerocase.llm import decontaminate, languages, packing, quality, secret_ledger, simhash
+from aerocase.llm import decontaminate, languages, likelihood, packing, quality, secret_ledger, simhash
 from aerocase.session import work_location
 
 
@@ -67,3 +67,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word, line and tokenizer statistics of each document, and whether it is kept."""
     return quality.judge(_table(spark, folder, "documents"), "text", os.environ["TOKENIZER_DIR"], keep=["doc_id"])
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of each document under a word baseline and a Pitman-Yor model that never saw a tenth of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    documents = _table(spark, folder, "documents")
+    scored = likelihood.score_texts(documents, "doc_id", "text", ~held_out).withColumnRenamed("key", "doc_id")
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
