@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerocase.llm import decontaminate, languages, likelihood, packing, quality, secret_ledger, simhash
+from aerocase.llm import decontaminate, languages, likelihood, line_dedup, packing, quality, secret_ledger, simhash
 from aerocase.session import work_location
 
 
@@ -75,3 +75,9 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents")
     scored = likelihood.score_texts(documents, "doc_id", "text", ~held_out).withColumnRenamed("key", "doc_id")
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without lines that repeat an earlier one up to two edits, with the number removed."""
+    kept = line_dedup.remove_repeated_lines(_table(spark, folder, "documents"), "doc_id", "text")
+    return kept.select("doc_id", "n_lines", "n_removed", "text")
