@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerocase.llm import decontaminate, languages, likelihood, line_dedup, packing, quality, secret_ledger, simhash
+from aerocase.llm import decontaminate, languages, likelihood, line_dedup, packing, quality, repeats, secret_ledger, simhash
 from aerocase.session import work_location
 
 
@@ -81,3 +81,10 @@ def near_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without lines that repeat an earlier one up to two edits, with the number removed."""
     kept = line_dedup.remove_repeated_lines(_table(spark, folder, "documents"), "doc_id", "text")
     return kept.select("doc_id", "n_lines", "n_removed", "text")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without passages of 200 bytes that also start elsewhere."""
+    cut = repeats.cut_repeats(_table(spark, folder, "documents"), "doc_id", "text", length=200)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select(F.col("key").alias("doc_id"), "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
