@@ -1,6 +1,6 @@
 """Text columns as Arrow slices and byte arrays of bounded size.
 
-Tasks work on slices of a few megabytes, so the memory of a worker does not
+Tasks work on slices of about a megabyte, so the memory of a worker does not
 depend on how many rows Spark puts into one batch. A text longer than the bound
 is a slice of its own.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 # A-Z to a-z; every other byte stays.
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))

@@ -99,7 +99,7 @@ def _count(batches):
             symbols = Symbols(part.column(0))
             held[WORD] += [np.unique(symbols.words(), return_counts=True), (np.array([END], np.uint64), np.array([part.num_rows]))]
             held[GRAM].append(np.unique(symbols.grams(), return_counts=True))
-            yield from flush(4_000_000)
+            yield from flush(1_500_000)
     yield from flush(0)
 
 
