@@ -22,14 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerocase.llm.arrays import offsets_and_bytes, slices
-from aerocase.operators.joins import small_enough
 from aerocase.session import work_location
 
 GRAM = 32
 # Surroundings of one anchor that are sorted in one task; of more, single passages are counted.
 GROUP_ROWS = 50_000
 BATCH_ROWS = 40_000
-BROADCAST_BYTES = 64 << 20
 
 _TABLE = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -185,11 +183,6 @@ def _cut(batches):
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), pa.array(merged, kind), pa.array(kept, pa.binary())], names=["key", "n_bytes", "spans", "kept"])
 
 
-def _sent(df: DataFrame) -> DataFrame:
-    """Broadcast if small, so that texts need not move; else joined by a shuffle."""
-    return F.broadcast(df) if small_enough(df, max_bytes=BROADCAST_BYTES) else df
-
-
 def cut_repeats(documents: DataFrame, key: str, text: str, length: int = 200) -> DataFrame:
     """(key, n_bytes, spans, kept) for each document, in UTF-8 bytes.
 
@@ -225,7 +218,7 @@ def cut_repeats(documents: DataFrame, key: str, text: str, length: int = 200) ->
     surroundings = lambda p: F.struct(
         p["anchor"].alias("anchor"), p["kinds"].alias("kinds"), p["place"].alias("place"), part(F.greatest(p["place"] - reach, F.lit(0)), p["place"]).alias("before"), part(p["place"], p["place"] + length).alias("after")
     )
-    once = texts.join(_sent(wanted), F.col("doc") == F.col("of")).select("doc", F.explode(F.transform("places", surroundings)).alias("p"))
+    once = texts.join(wanted, F.col("doc") == F.col("of")).select("doc", F.explode(F.transform("places", surroundings)).alias("p"))
     around_folder = work_location(spark, "anchor-texts")
     once.select("doc", "p.*").write.option("compression", "zstd").parquet(around_folder)
     once = spark.read.parquet(around_folder)
@@ -238,7 +231,7 @@ def cut_repeats(documents: DataFrame, key: str, text: str, length: int = 200) ->
     spans.groupBy(F.col("doc").alias("of")).agg(F.collect_set(place).alias("places")).write.parquet(spans_folder)
     size = F.octet_length("text")
     clipped = F.transform("places", lambda p: F.struct(p["start"].alias("start"), F.least(p["end"], size).alias("end")))
-    joined = texts.join(_sent(spark.read.parquet(spans_folder)), F.col("doc") == F.col("of"), "left").select("key", "text", clipped.alias("places"))
+    joined = texts.join(spark.read.parquet(spans_folder), F.col("doc") == F.col("of"), "left").select("key", "text", clipped.alias("places"))
     schema = f"key {dict(texts.dtypes)['key']}, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary"
     return joined.mapInArrow(_cut, schema)
 
