@@ -126,18 +126,22 @@ def _meetings(batches):
 
 
 def _refile(edits: int):
-    """(key, line, text, rest): rows filed anew by what their rest holds besides the segment they met over."""
+    """Rows filed anew by what their rest holds besides the segment they met over.
+
+    ``own`` is the signature that gave a row its key. Rests too short for
+    segments are all filed under 0 and compared however many they are.
+    """
 
     def run(batches):
         for batch in batches:
-            for part in slices(batch, 3):
+            for part in slices(batch, 4):
                 out = []
-                for key, line, text, rest in zip(*(c.to_pylist() for c in part.columns), strict=True):
-                    for k, start, width in signatures(rest, edits):
-                        if k == key:
-                            left = rest[:start] + rest[start + width :]
-                            out += [(_hash(b"%d" % n, key & (1 << 63) - 1), line, text, left) for n in {n for n, _, _ in signatures(left, edits)} or {0}]
-                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.binary(), pa.binary()))], names=["key", "line", "text", "rest"])
+                for key, own, line, text, rest in zip(*(c.to_pylist() for c in part.columns), strict=True):
+                    for left in {rest[:a] + rest[a + width :] for k, a, width in signatures(rest, edits) if k == own}:
+                        again = {k for k, _, _ in signatures(left, edits)} | ({0} if len(left) <= 2 * edits else set())
+                        out += [(_hash(b"%d %d" % (key, k)), k, line, text, left) for k in again]
+                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], t) for i, t in enumerate(kinds)], names=["key", "own", "line", "text", "rest"])
 
     return run
 
@@ -181,10 +185,10 @@ def near_lines(documents: DataFrame, text: str, edits: int = EDITS, least: int =
     wanted = lines.join(sized_broadcast(met.select("line").distinct()), "line", "left_semi").dropDuplicates(["line"])
     open_folder = work_location(spark, "line-texts")
     body = F.col("text").cast("binary")
-    met.join(wanted, "line").select("key", "line", body.alias("text"), body.alias("rest")).write.parquet(open_folder)
+    met.join(wanted, "line").select("key", F.col("key").alias("own"), "line", body.alias("text"), body.alias("rest")).write.parquet(open_folder)
     todo, links = spark.read.parquet(open_folder), None
     while True:
-        large = todo.groupBy("key").count().where(F.col("count") > MEETING_ROWS).select("key")
+        large = todo.where("own != 0").groupBy("key").count().where(F.col("count") > MEETING_ROWS).select("key")
         crowded = large.limit(1).count() > 0
         small = todo.join(sized_broadcast(large), "key", "left_anti") if crowded else todo
         found = small.select("key", "line", "text").repartition("key").sortWithinPartitions("key").mapInArrow(_verify(edits), "src bigint, dst bigint")
@@ -192,7 +196,7 @@ def near_lines(documents: DataFrame, text: str, edits: int = EDITS, least: int =
         if not crowded:
             break
         open_folder = work_location(spark, "line-texts")
-        todo.join(sized_broadcast(large), "key", "left_semi").select("key", "line", "text", "rest").mapInArrow(_refile(edits), "key bigint, line bigint, text binary, rest binary").write.parquet(open_folder)
+        todo.join(sized_broadcast(large), "key", "left_semi").select("key", "own", "line", "text", "rest").mapInArrow(_refile(edits), "key bigint, own bigint, line bigint, text binary, rest binary").write.parquet(open_folder)
         todo = spark.read.parquet(open_folder)
     links_folder = work_location(spark, "line-links")
     links.distinct().write.parquet(links_folder)
