@@ -28,7 +28,7 @@ from aerocase.session import work_location
 
 EDITS = 2
 LEAST_BYTES = 20
-# Lines that meet over one segment and are compared in one task.
+# Of more lines that meet over one segment, only those with more in common are compared.
 MEETING_ROWS = 2000
 SEED = 42  # of the session's own xxhash64, so both give equal ids
 
@@ -126,22 +126,21 @@ def _meetings(batches):
 
 
 def _refile(edits: int):
-    """Rows filed anew by what their rest holds besides the segment they met over.
+    """(key, line, text): rows of crowded keys filed anew by what their texts hold besides the segment they met over.
 
-    ``own`` is the signature that gave a row its key. Rests too short for
-    segments are all filed under 0 and compared however many they are.
+    Rests too short for segments are filed together.
     """
 
     def run(batches):
         for batch in batches:
-            for part in slices(batch, 4):
+            for part in slices(batch, 2):
                 out = []
-                for key, own, line, text, rest in zip(*(c.to_pylist() for c in part.columns), strict=True):
-                    for left in {rest[:a] + rest[a + width :] for k, a, width in signatures(rest, edits) if k == own}:
-                        again = {k for k, _, _ in signatures(left, edits)} | ({0} if len(left) <= 2 * edits else set())
-                        out += [(_hash(b"%d %d" % (key, k)), k, line, text, left) for k in again]
-                kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], t) for i, t in enumerate(kinds)], names=["key", "own", "line", "text", "rest"])
+                for key, line, text in zip(*(c.to_pylist() for c in part.columns), strict=True):
+                    rests = {text[:a] + text[a + width :] for k, a, width in signatures(text, edits) if k == key}
+                    again = {k for rest in rests for k, _, _ in signatures(rest, edits)} | {0 for rest in rests if len(rest) <= 2 * edits}
+                    out += [(_hash(b"%d %d" % (key, k)), line, text) for k in again]
+                kinds = (pa.int64(), pa.int64(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], t) for i, t in enumerate(kinds)], names=["key", "line", "text"])
 
     return run
 
@@ -183,21 +182,13 @@ def near_lines(documents: DataFrame, text: str, edits: int = EDITS, least: int =
 
     lines = texts.select(F.explode(F.split("text", "\n")).alias("text")).withColumn("line", F.xxhash64("text"))
     wanted = lines.join(sized_broadcast(met.select("line").distinct()), "line", "left_semi").dropDuplicates(["line"])
-    open_folder = work_location(spark, "line-texts")
-    body = F.col("text").cast("binary")
-    met.join(wanted, "line").select("key", F.col("key").alias("own"), "line", body.alias("text"), body.alias("rest")).write.parquet(open_folder)
-    todo, links = spark.read.parquet(open_folder), None
-    while True:
-        large = todo.where("own != 0").groupBy("key").count().where(F.col("count") > MEETING_ROWS).select("key")
-        crowded = large.limit(1).count() > 0
-        small = todo.join(sized_broadcast(large), "key", "left_anti") if crowded else todo
-        found = small.select("key", "line", "text").repartition("key").sortWithinPartitions("key").mapInArrow(_verify(edits), "src bigint, dst bigint")
-        links = found if links is None else links.unionByName(found)
-        if not crowded:
-            break
-        open_folder = work_location(spark, "line-texts")
-        todo.join(sized_broadcast(large), "key", "left_semi").select("key", "own", "line", "text", "rest").mapInArrow(_refile(edits), "key bigint, own bigint, line bigint, text binary, rest binary").write.parquet(open_folder)
-        todo = spark.read.parquet(open_folder)
+    texts_folder = work_location(spark, "line-texts")
+    met.join(wanted, "line").select("key", "line", F.col("text").cast("binary").alias("text")).write.parquet(texts_folder)
+    groups = spark.read.parquet(texts_folder)
+    crowded = sized_broadcast(groups.groupBy("key").count().where(F.col("count") > MEETING_ROWS).select("key"))
+    again = groups.join(crowded, "key", "left_semi").mapInArrow(_refile(edits), "key bigint, line bigint, text binary")
+    groups = groups.join(crowded, "key", "left_anti").unionByName(again)
+    links = groups.repartition("key").sortWithinPartitions("key").mapInArrow(_verify(edits), "src bigint, dst bigint")
     links_folder = work_location(spark, "line-links")
     links.distinct().write.parquet(links_folder)
     return connected_components(spark.read.parquet(links_folder)).select(F.col("v").alias("line"), F.col("component").alias("class"))
