@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 MATCH_COLLATION = "UNICODE_CI_AI"
 
 # A number is digits with an optional sign and decimal fraction, nothing else.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
-DASH_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DASH_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # YYYY-MM-DD or YYYY/MM/DD, the same separator twice.
-DAY_PATTERN = r"^[0-9]{4}([-/])[0-9]{2}\1[0-9]{2}$"
+DAY_PATTERN = r"^[0-9]{4}([-/])[0-9]{2}\1[0-9]{2}\z"
 
 
 def col(c: Column | str) -> Column:

@@ -22,7 +22,7 @@ from aerocase.operators.joins import sized_broadcast
 from aerocase.plans import load, warehouse
 from aerocase.sources.raw import RawInputs
 from aerocase.sources.schemas import LOAD_BATCH
-from aerocase.sources.sinks import read_table, replace_table, write_table
+from aerocase.sources.sinks import existing_table, read_table, replace_batch, replace_table
 
 
 def _max_id(df: DataFrame | None, column: str) -> int:
@@ -32,13 +32,6 @@ def _max_id(df: DataFrame | None, column: str) -> int:
     return -1 if top is None else int(top)
 
 
-def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return read_table(spark, path)
-    except Exception:
-        return None
-
-
 def append_flight_file(
     spark: SparkSession,
     raw: RawInputs,
@@ -54,14 +47,13 @@ def append_flight_file(
     """
     dims = warehouse.read_dimensions(spark, location)
     flight_path = warehouse.table_path(location, "flight")
-    existing = _table_or_none(spark, flight_path)
+    existing = existing_table(spark, flight_path)
     others = None if existing is None else existing.where(F.col(LOAD_BATCH) != F.lit(file_name))
     offset = _max_id(others, "flight_id") + 1
     records = raw.flight_records.where(F.col("file_name") == F.lit(file_name))
     flights = load.build_flights(records, dims, rules, id_offset=offset)
-    quarantine = load.quarantine_flights(records).withColumn(LOAD_BATCH, F.lit(file_name))
-    write_table(quarantine, warehouse.quarantine_path(location, "flight_records_by_batch"), [LOAD_BATCH])
-    write_table(warehouse.flights_for_storage(flights, file_name), flight_path, warehouse.FACT_PARTITIONS)
+    replace_batch(load.quarantine_flights(records), warehouse.quarantine_path(location, "flight_records_by_batch"), file_name)
+    replace_batch(warehouse.flights_for_storage(flights, file_name), flight_path, file_name, ["month"])
     stored = read_table(spark, flight_path)
     return stored.where(F.col(LOAD_BATCH) == F.lit(file_name)).drop(LOAD_BATCH)
 
@@ -79,7 +71,7 @@ def append_case_batch(
     load batch. Returns the batch's records with the county name beside the id.
     """
     county_path = warehouse.table_path(location, "county")
-    existing = _table_or_none(spark, county_path)
+    existing = existing_table(spark, county_path)
     extended = load.extend_county_dim(existing, batch)
     staged = county_path + "-next"
     replace_table(extended, staged)
@@ -88,13 +80,12 @@ def append_case_batch(
 
     state = read_table(spark, warehouse.table_path(location, "state"))
     case_path = warehouse.table_path(location, "case_record")
-    stored = _table_or_none(spark, case_path)
+    stored = existing_table(spark, case_path)
     others = None if stored is None else stored.where(F.col(LOAD_BATCH) != F.lit(batch_name))
     offset = _max_id(others, "record_id") + 1
     cases = load.build_case_records(batch, state, county, id_offset=offset)
-    quarantine = load.quarantine_cases(batch).withColumn(LOAD_BATCH, F.lit(batch_name))
-    write_table(quarantine, warehouse.quarantine_path(location, "county_reports_by_batch"), [LOAD_BATCH])
-    write_table(warehouse.cases_for_storage(cases, batch_name), case_path, warehouse.FACT_PARTITIONS)
+    replace_batch(load.quarantine_cases(batch), warehouse.quarantine_path(location, "county_reports_by_batch"), batch_name)
+    replace_batch(warehouse.cases_for_storage(cases, batch_name), case_path, batch_name, ["month"])
     out = read_table(spark, case_path).where(F.col(LOAD_BATCH) == F.lit(batch_name)).drop(LOAD_BATCH)
     names = county.select("county_id", F.col("name").alias("county_name"))
     return out.join(sized_broadcast(names), "county_id").select(
@@ -111,7 +102,7 @@ def _progress_path(location: str) -> str:
 
 def committed_files(spark: SparkSession, location: str) -> set[str]:
     """Flight files whose rows are committed to the flight table."""
-    progress = _table_or_none(spark, _progress_path(location))
+    progress = existing_table(spark, _progress_path(location))
     if progress is None:
         return set()
     return {r[0] for r in progress.select("file_name").distinct().collect()}
@@ -155,12 +146,12 @@ def resumable_import(
 
 
 def _cases_done(spark: SparkSession, location: str) -> bool:
-    steps = _table_or_none(spark, os.path.join(location, "_progress", "steps"))
+    steps = existing_table(spark, os.path.join(location, "_progress", "steps"))
     return steps is not None and steps.where(F.col("step") == "cases").limit(1).count() > 0
 
 
 def _merge_quarantine(spark: SparkSession, location: str) -> None:
     """Publish the per-file flight quarantine as the warehouse's flight quarantine table."""
-    per_file = _table_or_none(spark, warehouse.quarantine_path(location, "flight_records_by_batch"))
+    per_file = existing_table(spark, warehouse.quarantine_path(location, "flight_records_by_batch"))
     if per_file is not None:
         replace_table(per_file.drop(LOAD_BATCH), warehouse.quarantine_path(location, "flight_records"))

@@ -3,8 +3,8 @@
 Layout under one location::
 
     airline/ airport/ state/ county/              dimensions, unpartitioned
-    flight/month=M/load_batch=B/                  flight fact
-    case_record/month=M/load_batch=B/             cumulative case fact
+    flight/load_batch=B/month=M/                  flight fact
+    case_record/load_batch=B/month=M/             cumulative case fact
     quarantine/flight_records/ quarantine/county_reports/
 
 Facts are partitioned by month, so a filter on ``month`` prunes directories,
@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from aerocase.plans import load
 from aerocase.sources.raw import RawInputs
 from aerocase.sources.schemas import CASE_RECORD_COLUMNS, FLIGHT_COLUMNS, LOAD_BATCH, WAREHOUSE_TABLES
-from aerocase.sources.sinks import read_table, replace_table, write_table
+from aerocase.sources.sinks import existing_table, read_table, replace_table, write_table
 
-FACT_PARTITIONS = ["month", LOAD_BATCH]
+FACT_PARTITIONS = [LOAD_BATCH, "month"]
 
 
 @dataclass
@@ -125,7 +125,7 @@ def load_case_records(spark: SparkSession, raw: RawInputs, location: str, strict
     county_path = table_path(location, "county")
     if strict:
         load._fail_on_unknown(load.unknown_case_states(load.valid_county_reports(raw.county_reports), state), "name")
-        existing = _existing_table(spark, county_path)
+        existing = existing_table(spark, county_path)
         county = load.extend_county_dim(existing, load.valid_county_reports(raw.county_reports))
         staged = county_path + "-next"
         replace_table(county, staged)
@@ -137,13 +137,6 @@ def load_case_records(spark: SparkSession, raw: RawInputs, location: str, strict
     return read_table(spark, table_path(location, "case_record"))
 
 
-def _existing_table(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return read_table(spark, path)
-    except Exception:
-        return None
-
-
 def table_counts(spark: SparkSession, location: str) -> DataFrame:
     """(table_name, rows) for the six stored tables."""
     wh = open_warehouse(spark, location)

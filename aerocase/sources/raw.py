@@ -13,7 +13,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerocase.session import checkpoint_root
 from aerocase.sources.schemas import (
     COUNTY_REPORT_COLUMNS,
     COUNTY_REPORT_SCHEMA,
@@ -30,34 +29,6 @@ POSITION_FILE = "_file"
 POSITION_ROW = "_row"
 
 
-def spread_input(df: DataFrame, *keys) -> DataFrame:
-    """Hash-spread a large input read in fewer splits than cores.
-
-    An input in many splits is left alone, so this costs no shuffle at scale,
-    and so is an input no bigger than Spark's cost of opening a file
-    (``spark.sql.files.openCostInBytes``), which one task reads quickly. A
-    larger input in few splits (an unsplittable file, or a big single row
-    group) would otherwise run every scan of the load in one task: it is
-    spread once on ``keys`` and the spread copy is stored in the checkpoint
-    folder, so later scans read it in parallel. Spreading on the delivery unit
-    (file or month) keeps each task's rows in few output partitions.
-    """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    open_cost = int(spark.conf.get("spark.sql.files.openCostInBytes", "4194304").rstrip("b"))
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    if estimated_bytes(df) <= open_cost:
-        return df
-    checkpoint_root(spark)
-    return df.repartition(target, *keys).checkpoint(eager=True)
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (for file scans, the bytes on disk)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _csv_reader(spark: SparkSession, schema):
     # escape='"' reads doubled quotes; lineSep stays unset so LF and CRLF both work.
     return spark.read.schema(schema).option("header", True).option("escape", '"').option("mode", "FAILFAST")
@@ -152,8 +123,8 @@ def read_raw_folder(spark: SparkSession, folder: str) -> RawInputs:
         airline_codes=read_lookup(spark, p("airline_codes")),
         airport_codes=read_lookup(spark, p("airport_codes")),
         state_codes=read_lookup(spark, p("state_codes")),
-        flight_records=lambda: spread_input(read_flight_records(spark, p("flight_records")), F.col("file_name")),
-        county_reports=lambda: spread_input(read_county_reports(spark, p("county_reports")), F.substring("date", 1, 7)),
+        flight_records=lambda: read_flight_records(spark, p("flight_records")),
+        county_reports=lambda: read_county_reports(spark, p("county_reports")),
     )
 
 
@@ -174,6 +145,6 @@ def read_csv_inputs(
         airline_codes=read_lookup(spark, airline, "csv"),
         airport_codes=read_lookup(spark, airport, "csv"),
         state_codes=read_lookup(spark, state, "csv"),
-        flight_records=lambda: spread_input(read_flight_records(spark, flights, "csv"), F.col("file_name")),
-        county_reports=lambda: spread_input(read_county_reports(spark, cases, "csv"), F.substring("date", 1, 7)),
+        flight_records=lambda: read_flight_records(spark, flights, "csv"),
+        county_reports=lambda: read_county_reports(spark, cases, "csv"),
     )

@@ -2,8 +2,18 @@
 
 from __future__ import annotations
 
+import os
+from urllib.parse import quote
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from aerocase.sources.schemas import CASE_RECORD_SCHEMA, FLIGHT_SCHEMA, LOAD_BATCH
+
+# Fact tables as stored, with the column that names the load of each row.
+FACT_SCHEMAS = {name: T.StructType([*schema.fields, T.StructField(LOAD_BATCH, T.StringType())]) for name, schema in (("flight", FLIGHT_SCHEMA), ("case_record", CASE_RECORD_SCHEMA))}
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
@@ -27,8 +37,31 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     writer.parquet(path)
 
 
+def replace_batch(df: DataFrame, path: str, batch: str, partition_by: list[str] | None = None) -> None:
+    """Write the rows of one load, replacing all that the same load wrote to the table before."""
+    folder = f"{LOAD_BATCH}={quote(batch, safe=' .-_')}"
+    replace_table(df.drop(LOAD_BATCH), f"{path}/{folder}", partition_by)
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """A stored table; a fact table without any rows has its declared columns."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        schema = FACT_SCHEMAS.get(os.path.basename(path.rstrip("/")))
+        if e.getCondition() != "UNABLE_TO_INFER_SCHEMA" or schema is None:
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def existing_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table stored at ``path``, None if there is no such path; other read errors are raised."""
+    try:
+        return read_table(spark, path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def export_csv(df: DataFrame, path: str, header: list[str] | None = None) -> None:
@@ -47,6 +80,8 @@ def export_csv(df: DataFrame, path: str, header: list[str] | None = None) -> Non
         .option("quote", '"')
         .option("dateFormat", "yyyy-MM-dd")
         .option("lineSep", "\n")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aerocase.plans import load, warehouse
 from aerocase.sources.schemas import COUNTY_REPORT_SCHEMA, FLIGHT_RECORD_SCHEMA, LOAD_BATCH
-from aerocase.sources.sinks import read_table, write_table
+from aerocase.sources.sinks import existing_table, read_table, write_table
 
 
 def batch_label(batch_id: int) -> str:
@@ -36,9 +36,8 @@ def _id_log_path(location: str, table: str) -> str:
 def _ids_before(spark: SparkSession, location: str, table: str, batch_id: int) -> int:
     """Largest id written by batches before ``batch_id`` (−1 when none)."""
     path = _id_log_path(location, table)
-    try:
-        log = read_table(spark, path)
-    except Exception:
+    log = existing_table(spark, path)
+    if log is None:
         return -1
     top = log.where(F.col("batch_id") < F.lit(batch_id)).agg(F.max("max_id")).first()[0]
     return -1 if top is None else int(top)
@@ -115,9 +114,8 @@ def start_case_import(
     quarantine_path = warehouse.quarantine_path(location, "county_reports")
 
     def counties_before(batch_id: int) -> DataFrame | None:
-        try:
-            c = read_table(spark, county_path)
-        except Exception:
+        c = existing_table(spark, county_path)
+        if c is None:
             return None
         return c.where(F.col(LOAD_BATCH) < F.lit(batch_label(batch_id))).select("county_id", "name")
 

@@ -115,7 +115,7 @@ def start_watermarked_departures(
     location: str,
     output: str,
     checkpoint: str,
-    lateness: str = "3 days",
+    lateness: str = "31 days",
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
@@ -123,7 +123,8 @@ def start_watermarked_departures(
 
     The event time is the flight date. A day's count is emitted once, after
     the watermark (latest flight date seen minus ``lateness``) passes the end
-    of that day; rows for a closed day are dropped. Results append to a
+    of that day; rows for a closed day are dropped. A delivery covers a month in
+    no order, so the limit must be a month at least to keep rows that are on time. Results append to a
     Parquet table whose commit log makes the output exactly-once.
     """
     flights = _resolved_flights(spark, read_flight_stream(spark, source, max_files_per_trigger), location)
