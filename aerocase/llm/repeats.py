@@ -218,7 +218,7 @@ def cut_repeats(documents: DataFrame, key: str, text: str, length: int = 200) ->
     surroundings = lambda p: F.struct(
         p["anchor"].alias("anchor"), p["kinds"].alias("kinds"), p["place"].alias("place"), part(F.greatest(p["place"] - reach, F.lit(0)), p["place"]).alias("before"), part(p["place"], p["place"] + length).alias("after")
     )
-    once = texts.join(wanted, F.col("doc") == F.col("of")).select("doc", F.explode(F.transform("places", surroundings)).alias("p"))
+    once = texts.join(wanted.hint("shuffle_hash"), F.col("doc") == F.col("of")).select("doc", F.explode(F.transform("places", surroundings)).alias("p"))
     around_folder = work_location(spark, "anchor-texts")
     once.select("doc", "p.*").write.option("compression", "zstd").parquet(around_folder)
     once = spark.read.parquet(around_folder)
@@ -231,7 +231,7 @@ def cut_repeats(documents: DataFrame, key: str, text: str, length: int = 200) ->
     spans.groupBy(F.col("doc").alias("of")).agg(F.collect_set(place).alias("places")).write.parquet(spans_folder)
     size = F.octet_length("text")
     clipped = F.transform("places", lambda p: F.struct(p["start"].alias("start"), F.least(p["end"], size).alias("end")))
-    joined = texts.join(spark.read.parquet(spans_folder), F.col("doc") == F.col("of"), "left").select("key", "text", clipped.alias("places"))
+    joined = texts.join(spark.read.parquet(spans_folder).hint("shuffle_hash"), F.col("doc") == F.col("of"), "left").select("key", "text", clipped.alias("places"))
     schema = f"key {dict(texts.dtypes)['key']}, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary"
     return joined.mapInArrow(_cut, schema)
 
