@@ -36,10 +36,16 @@ def is_number(c: Column | str) -> Column:
     return col(c).rlike(NUMBER_PATTERN)
 
 
+def is_int_number(c: Column | str) -> Column:
+    """True when the text is a number that fits an int once rounded; NULL for NULL input."""
+    c = col(c)
+    return is_number(c) & ((F.length(c) < 10) | round_half_up_int(c, checked=True).isNotNull())
+
+
 def blank_or_number(c: Column | str) -> Column:
-    """True when the field is blank or a number; never NULL."""
+    """True when the field is blank or a number that fits an int; never NULL."""
     c = col(c)
-    return F.coalesce(is_blank(c) | is_number(c), F.lit(False))
+    return F.coalesce(is_blank(c) | is_int_number(c), F.lit(False))
 
 
 def round_half_up_int(c: Column | str, checked: bool = False) -> Column:

@@ -25,11 +25,14 @@ from aerocase.sources.schemas import LOAD_BATCH
 from aerocase.sources.sinks import existing_table, read_table, replace_batch, replace_table
 
 
-def _max_id(df: DataFrame | None, column: str) -> int:
-    if df is None:
-        return -1
-    top = df.agg(F.max(column)).first()[0]
-    return -1 if top is None else int(top)
+def next_id(spark: SparkSession, path: str, column: str, batch: str) -> int:
+    """The first id above those that loads other than ``batch`` hold in the table at ``path``.
+
+    Reads one column; two loads into the same table must not run at the same time.
+    """
+    stored = existing_table(spark, path)
+    top = None if stored is None else stored.where(F.col(LOAD_BATCH) != F.lit(batch)).agg(F.max(column)).first()[0]
+    return 0 if top is None else int(top) + 1
 
 
 def append_flight_file(
@@ -47,9 +50,7 @@ def append_flight_file(
     """
     dims = warehouse.read_dimensions(spark, location)
     flight_path = warehouse.table_path(location, "flight")
-    existing = existing_table(spark, flight_path)
-    others = None if existing is None else existing.where(F.col(LOAD_BATCH) != F.lit(file_name))
-    offset = _max_id(others, "flight_id") + 1
+    offset = next_id(spark, flight_path, "flight_id", file_name)
     records = raw.flight_records.where(F.col("file_name") == F.lit(file_name))
     flights = load.build_flights(records, dims, rules, id_offset=offset)
     replace_batch(load.quarantine_flights(records), warehouse.quarantine_path(location, "flight_records_by_batch"), file_name)
@@ -70,19 +71,10 @@ def append_case_batch(
     ids), then the batch's valid, state-matched rows are written as their own
     load batch. Returns the batch's records with the county name beside the id.
     """
-    county_path = warehouse.table_path(location, "county")
-    existing = existing_table(spark, county_path)
-    extended = load.extend_county_dim(existing, batch)
-    staged = county_path + "-next"
-    replace_table(extended, staged)
-    replace_table(read_table(spark, staged), county_path)
-    county = read_table(spark, county_path)
-
+    county = warehouse.add_counties(spark, location, batch)
     state = read_table(spark, warehouse.table_path(location, "state"))
     case_path = warehouse.table_path(location, "case_record")
-    stored = existing_table(spark, case_path)
-    others = None if stored is None else stored.where(F.col(LOAD_BATCH) != F.lit(batch_name))
-    offset = _max_id(others, "record_id") + 1
+    offset = next_id(spark, case_path, "record_id", batch_name)
     cases = load.build_case_records(batch, state, county, id_offset=offset)
     replace_batch(load.quarantine_cases(batch), warehouse.quarantine_path(location, "county_reports_by_batch"), batch_name)
     replace_batch(warehouse.cases_for_storage(cases, batch_name), case_path, batch_name, ["month"])

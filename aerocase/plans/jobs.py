@@ -8,7 +8,6 @@ imports once and then queries the stored tables.
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +16,24 @@ from pyspark.sql import functions as F
 
 from aerocase.plans import analyses, incremental, load, network, quality, reports, standin, warehouse
 from aerocase.session import work_location
-from aerocase.sources.raw import read_raw_folder
+from aerocase.sources.raw import RawInputs, read_raw_folder
 from aerocase.sources.schemas import CASE_RECORD_COLUMNS, FLIGHT_COLUMNS
 from aerocase.sources.sinks import read_table, replace_table
 
-_IMPORTED: dict[tuple[str, str], str] = {}
+_IMPORTED: dict[tuple, str] = {}
 _LOCK = threading.Lock()
 
 
+def _input_state(spark: SparkSession, raw_dir: str) -> tuple:
+    """Number, newest change and total size of the raw files; reads only their listing."""
+    paths = [f"{raw_dir}/{name}.parquet" for name in RawInputs.NAMES]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    return tuple(files.agg(F.count(F.lit(1)), F.max("modificationTime"), F.sum("length")).first())
+
+
 def imported_location(spark: SparkSession, raw_dir: str) -> str:
-    """Location of this application's import of ``raw_dir``, importing it on first use."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(raw_dir))
+    """Location of this application's import of ``raw_dir``, importing it on first use and after its files change."""
+    key = (spark.sparkContext.applicationId, raw_dir, _input_state(spark, raw_dir))
     with _LOCK:
         location = _IMPORTED.get(key)
         if location is None:
@@ -143,65 +149,72 @@ approx_heavy_airports = _over_warehouse(analyses.approx_heavy_airports)
 
 
 # ---------------------------------------------------------------- loads and import
+# Jobs that write take the folder of a lasting warehouse or report as ``location``
+# and replace what they wrote there before; without one they write to a new folder.
 
 
 def _fresh(spark: SparkSession, name: str) -> str:
     return work_location(spark, name)
 
 
-def load_lookup_dims(spark: SparkSession, raw_dir: str) -> DataFrame:
+def load_lookup_dims(spark: SparkSession, raw_dir: str, location: str | None = None) -> DataFrame:
     """Write the three lookup dimensions (ids in file order) and return their union."""
-    location = _fresh(spark, "lookup-dims")
+    location = location or _fresh(spark, "lookup-dims")
     dims = warehouse.load_lookup_dims(spark, read_raw_folder(spark, raw_dir), location)
     return load.lookup_dims_union(dims)
 
 
-def load_flights(spark: SparkSession, raw_dir: str) -> DataFrame:
+def load_flights(spark: SparkSession, raw_dir: str, location: str | None = None) -> DataFrame:
     """Write the flight fact table (default rules) and return it."""
-    location = _fresh(spark, "flights")
+    location = location or _fresh(spark, "flights")
     raw = read_raw_folder(spark, raw_dir)
     warehouse.load_lookup_dims(spark, raw, location)
     return warehouse.load_flights(spark, raw, location).select(*FLIGHT_COLUMNS)
 
 
-def load_flights_strict(spark: SparkSession, raw_dir: str) -> DataFrame:
+def load_flights_strict(spark: SparkSession, raw_dir: str, location: str | None = None) -> DataFrame:
     """Write the flight table under the row-by-row rules; fails naming the first unknown code."""
-    location = _fresh(spark, "flights-strict")
+    location = location or _fresh(spark, "flights-strict")
     raw = read_raw_folder(spark, raw_dir)
     warehouse.load_lookup_dims(spark, raw, location)
     return warehouse.load_flights(spark, raw, location, load.STRICT_FLIGHT_RULES).select(*FLIGHT_COLUMNS)
 
 
-def load_county_dim(spark: SparkSession, raw_dir: str) -> DataFrame:
+def load_county_dim(spark: SparkSession, raw_dir: str, location: str | None = None) -> DataFrame:
     """Write the county dimension (one id per distinct name, whatever its state)."""
-    return warehouse.load_county_dim(spark, read_raw_folder(spark, raw_dir), _fresh(spark, "county"))
+    return warehouse.load_county_dim(spark, read_raw_folder(spark, raw_dir), location or _fresh(spark, "county"))
 
 
-def load_case_records(spark: SparkSession, raw_dir: str) -> DataFrame:
+def load_case_records(spark: SparkSession, raw_dir: str, location: str | None = None) -> DataFrame:
     """Write the cumulative case record table (default rules) and return it."""
-    location = _fresh(spark, "cases")
+    location = location or _fresh(spark, "cases")
     raw = read_raw_folder(spark, raw_dir)
     warehouse.load_lookup_dims(spark, raw, location)
     warehouse.load_county_dim(spark, raw, location)
     return warehouse.load_case_records(spark, raw, location).select(*CASE_RECORD_COLUMNS)
 
 
-def load_case_records_strict(spark: SparkSession, raw_dir: str) -> DataFrame:
+def load_case_records_strict(spark: SparkSession, raw_dir: str, location: str | None = None) -> DataFrame:
     """Write case records under the row-by-row rules; fails naming an unknown state."""
-    location = _fresh(spark, "cases-strict")
+    location = location or _fresh(spark, "cases-strict")
     raw = read_raw_folder(spark, raw_dir)
     warehouse.load_lookup_dims(spark, raw, location)
     return warehouse.load_case_records(spark, raw, location, strict=True).select(*CASE_RECORD_COLUMNS)
 
 
-def import_all(spark: SparkSession, raw_dir: str) -> DataFrame:
+def create_warehouse(spark: SparkSession, raw_dir: str, location: str | None = None) -> DataFrame:
+    """Set up an empty warehouse with its lookups loaded, and describe its columns."""
+    return warehouse.create_warehouse(spark, read_raw_folder(spark, raw_dir), location or _fresh(spark, "new-warehouse"))
+
+
+def import_all(spark: SparkSession, raw_dir: str, location: str | None = None) -> DataFrame:
     """Build the whole warehouse and report each table's row count."""
-    return warehouse.import_all(spark, read_raw_folder(spark, raw_dir), _fresh(spark, "import"))
+    return warehouse.import_all(spark, read_raw_folder(spark, raw_dir), location or _fresh(spark, "import"))
 
 
-def import_all_strict(spark: SparkSession, raw_dir: str) -> DataFrame:
+def import_all_strict(spark: SparkSession, raw_dir: str, location: str | None = None) -> DataFrame:
     """Build the warehouse under the row-by-row rules, failing on the first unknown key."""
-    return warehouse.import_all(spark, read_raw_folder(spark, raw_dir), _fresh(spark, "import-strict"), strict=True)
+    return warehouse.import_all(spark, read_raw_folder(spark, raw_dir), location or _fresh(spark, "import-strict"), strict=True)
 
 
 def restart_interrupted_import(spark: SparkSession, raw_dir: str, stop_after: int = 5) -> DataFrame:
@@ -361,11 +374,11 @@ def standin_flights_vs_new_cases(spark: SparkSession, raw_dir: str) -> DataFrame
 # ---------------------------------------------------------------- report files
 
 
-def export_report_csv(spark: SparkSession, raw_dir: str) -> DataFrame:
+def export_report_csv(spark: SparkSession, raw_dir: str, location: str | None = None) -> DataFrame:
     """Write the five fact reports as CSV files with header rows; one row per file."""
-    return reports.export_report_csv(spark, stored_warehouse(spark, raw_dir), _fresh(spark, "reports-csv"))
+    return reports.export_report_csv(spark, stored_warehouse(spark, raw_dir), location or _fresh(spark, "reports-csv"))
 
 
-def run_analyses(spark: SparkSession, raw_dir: str) -> DataFrame:
+def run_analyses(spark: SparkSession, raw_dir: str, location: str | None = None) -> DataFrame:
     """Run the nine analyses over the stored warehouse and write each result as a table."""
-    return reports.run_analyses(spark, stored_warehouse(spark, raw_dir), _fresh(spark, "analyses"))
+    return reports.run_analyses(spark, stored_warehouse(spark, raw_dir), location or _fresh(spark, "analyses"))

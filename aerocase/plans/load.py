@@ -24,7 +24,7 @@ from aerocase.functions.columns import (
     blank_to_zero_int,
     first_failing,
     flag_is_y,
-    is_number,
+    is_int_number,
     match_key,
     nonzero_flag,
     parse_day,
@@ -103,11 +103,11 @@ def build_county_dim(county_reports: DataFrame) -> DataFrame:
     return number_rows(canon, [F.col("name")], "county_id").select("county_id", "name")
 
 
-def extend_county_dim(existing: DataFrame | None, county_reports: DataFrame) -> DataFrame:
-    """Get-or-create: known names keep their ids; new names get the next ids.
+def new_counties(existing: DataFrame | None, county_reports: DataFrame) -> DataFrame:
+    """County rows for the names that ``existing`` lacks.
 
-    New names are added once each with their first spelling in code-point
-    order, numbered from the existing maximum id plus 1 in that order.
+    Each name is added once with its first spelling in code-point order,
+    numbered from the existing maximum id plus 1 in that order.
     """
     canon = _canonical_names(county_names(county_reports))
     if existing is None:
@@ -115,8 +115,13 @@ def extend_county_dim(existing: DataFrame | None, county_reports: DataFrame) ->
     known = existing.select(match_key(F.col("name")).alias("_key"))
     fresh = canon.withColumn("_key", match_key(F.col("name"))).join(sized_broadcast(known), "_key", "left_anti").drop("_key")
     top = existing.agg(F.max("county_id")).first()[0] or 0
-    added = number_rows(fresh, [F.col("name")], "county_id", start=int(top) + 1).select("county_id", "name")
-    return existing.select("county_id", "name").unionByName(added)
+    return number_rows(fresh, [F.col("name")], "county_id", start=int(top) + 1).select("county_id", "name")
+
+
+def extend_county_dim(existing: DataFrame | None, county_reports: DataFrame) -> DataFrame:
+    """Get-or-create: known names keep their ids; new names get the next ids."""
+    added = new_counties(existing, county_reports)
+    return added if existing is None else existing.select("county_id", "name").unionByName(added)
 
 
 def lookup_by_code(dims: dict[str, DataFrame], dim: str, code: str) -> DataFrame:
@@ -135,7 +140,7 @@ def flight_failure_reason():
     return first_failing(
         [
             ("fl_date", parse_day(F.col("fl_date")).isNotNull()),
-            ("mkt_carrier_fl_num", F.coalesce(is_number(F.col("mkt_carrier_fl_num")), F.lit(False))),
+            ("mkt_carrier_fl_num", F.coalesce(is_int_number(F.col("mkt_carrier_fl_num")), F.lit(False))),
             ("cancelled", blank_or_number(F.col("cancelled"))),
             ("air_time", blank_or_number(F.col("air_time"))),
             ("distance", blank_or_number(F.col("distance"))),
@@ -418,6 +423,7 @@ __all__ = [
     "extend_county_dim",
     "lookup_by_code",
     "lookup_dims_union",
+    "new_counties",
     "quarantine_cases",
     "quarantine_flights",
     "unknown_case_states",

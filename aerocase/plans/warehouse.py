@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerocase.plans import load
+from aerocase.session import checkpoint_root
 from aerocase.sources.raw import RawInputs
-from aerocase.sources.schemas import CASE_RECORD_COLUMNS, FLIGHT_COLUMNS, LOAD_BATCH, WAREHOUSE_TABLES
-from aerocase.sources.sinks import existing_table, read_table, replace_table, write_table
+from aerocase.sources.schemas import CASE_RECORD_COLUMNS, DECLARED_COLUMNS, DIMENSION_SCHEMAS, FLIGHT_COLUMNS, LOAD_BATCH, WAREHOUSE_TABLES
+from aerocase.sources.sinks import FACT_SCHEMAS, existing_table, read_table, replace_table
 
 FACT_PARTITIONS = [LOAD_BATCH, "month"]
 
@@ -115,6 +116,21 @@ def load_county_dim(spark: SparkSession, raw: RawInputs, location: str) -> DataF
     return read_table(spark, table_path(location, "county")).orderBy("county_id")
 
 
+def add_counties(spark: SparkSession, location: str, county_reports: DataFrame) -> DataFrame:
+    """Append the counties that reports are the first to name, and return the whole table.
+
+    Stored rows are never rewritten, so a stop in between loses nothing, and a
+    repeated call finds the names there.
+    """
+    path = table_path(location, "county")
+    known = existing_table(spark, path)
+    checkpoint_root(spark)
+    added = load.new_counties(known, county_reports).checkpoint(eager=True)
+    if known is None or not added.isEmpty():
+        added.write.mode("append").parquet(path)
+    return read_table(spark, path)
+
+
 def load_case_records(spark: SparkSession, raw: RawInputs, location: str, strict: bool = False) -> DataFrame:
     """Quarantine invalid case rows, then write the case record table.
 
@@ -122,21 +138,40 @@ def load_case_records(spark: SparkSession, raw: RawInputs, location: str, strict
     table is extended with names first seen among the valid rows.
     """
     state = read_table(spark, table_path(location, "state"))
-    county_path = table_path(location, "county")
     if strict:
         load._fail_on_unknown(load.unknown_case_states(load.valid_county_reports(raw.county_reports), state), "name")
-        existing = existing_table(spark, county_path)
-        county = load.extend_county_dim(existing, load.valid_county_reports(raw.county_reports))
-        staged = county_path + "-next"
-        replace_table(county, staged)
-        replace_table(read_table(spark, staged), county_path)
-    county = read_table(spark, county_path)
+        add_counties(spark, location, load.valid_county_reports(raw.county_reports))
+    county = read_table(spark, table_path(location, "county"))
     cases = load.build_case_records(raw.county_reports, state, county, strict=strict)
     replace_table(load.quarantine_cases(raw.county_reports), quarantine_path(location, "county_reports"))
     replace_table(cases_for_storage(cases, "full"), table_path(location, "case_record"), FACT_PARTITIONS)
     return read_table(spark, table_path(location, "case_record"))
 
 
+def create_warehouse(spark: SparkSession, raw: RawInputs, location: str) -> DataFrame:
+    """Set up the six typed tables before any delivery: lookups loaded, counties and facts empty.
+
+    Returns one row per declared column: table_name, position, column_name,
+    data_type, nullable and the table's rows. Raises FileExistsError, changing
+    nothing, if ``location`` already holds one of the tables.
+    """
+    held = [n for n in WAREHOUSE_TABLES if existing_table(spark, table_path(location, n)) is not None]
+    if held:
+        raise FileExistsError(f"{location} already holds {', '.join(held)}")
+    write_dimensions(load.build_lookup_dims(raw), location)
+    replace_table(spark.createDataFrame([], DIMENSION_SCHEMAS["county"]), table_path(location, "county"))
+    for fact, schema in FACT_SCHEMAS.items():
+        replace_table(spark.createDataFrame([], schema), table_path(location, fact), FACT_PARTITIONS)
+    schemas = {**DIMENSION_SCHEMAS, **FACT_SCHEMAS}
+    columns = [
+        (table, i, c, schemas[table][c].dataType.simpleString(), schemas[table][c].nullable)
+        for table in WAREHOUSE_TABLES
+        for i, c in enumerate(DECLARED_COLUMNS[table], 1)
+    ]
+    declared = spark.createDataFrame(columns, "table_name string, position int, column_name string, data_type string, nullable boolean")
+    return declared.join(F.broadcast(table_counts(spark, location)), "table_name")
+
+
 def table_counts(spark: SparkSession, location: str) -> DataFrame:
     """(table_name, rows) for the six stored tables."""
     wh = open_warehouse(spark, location)

@@ -29,9 +29,9 @@ POSITION_FILE = "_file"
 POSITION_ROW = "_row"
 
 
-def _csv_reader(spark: SparkSession, schema):
+def _csv_reader(reader, schema):
     # escape='"' reads doubled quotes; lineSep stays unset so LF and CRLF both work.
-    return spark.read.schema(schema).option("header", True).option("escape", '"').option("mode", "FAILFAST")
+    return reader.schema(schema).option("header", True).option("escape", '"').option("mode", "FAILFAST")
 
 
 def read_lookup(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -45,7 +45,7 @@ def read_lookup(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
             F.col("_metadata.row_index").alias(POSITION_ROW),
         )
     if fmt == "csv":
-        df = _csv_reader(spark, LOOKUP_SCHEMA).csv(path)
+        df = _csv_reader(spark.read, LOOKUP_SCHEMA).csv(path)
         # Splits of one file are numbered in offset order, so this id follows
         # file order; a window per file (a small lookup) makes it dense.
         tagged = df.select(
@@ -59,14 +59,24 @@ def read_lookup(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     raise ValueError(f"unknown lookup format {fmt!r}")
 
 
+def csv_flight_records(reader, path: str | list[str]) -> DataFrame:
+    """Flight CSV files as raw rows, by a batch or stream reader; rows get their file's name."""
+    df = _csv_reader(reader, FLIGHT_CSV_SCHEMA).csv(path)
+    base = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
+    return df.select(*[F.col(c) for c in FLIGHT_RECORD_COLUMNS[:-1]], base.alias("file_name"))
+
+
+def csv_county_reports(reader, path: str | list[str]) -> DataFrame:
+    """Case report CSV files as raw rows, by a batch or stream reader."""
+    return _csv_reader(reader, COUNTY_REPORT_SCHEMA).csv(path).select(*COUNTY_REPORT_COLUMNS)
+
+
 def read_flight_records(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
     """Raw flight records with the 15 text columns; CSV rows get their file's name."""
     if fmt == "parquet":
         return spark.read.schema(FLIGHT_RECORD_SCHEMA).parquet(*_paths(path))
     if fmt == "csv":
-        df = _csv_reader(spark, FLIGHT_CSV_SCHEMA).csv(_paths(path))
-        base = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
-        return df.select(*[F.col(c) for c in FLIGHT_RECORD_COLUMNS[:-1]], base.alias("file_name"))
+        return csv_flight_records(spark.read, _paths(path))
     raise ValueError(f"unknown flight format {fmt!r}")
 
 
@@ -75,7 +85,7 @@ def read_county_reports(spark: SparkSession, path: str | list[str], fmt: str = "
     if fmt == "parquet":
         return spark.read.schema(COUNTY_REPORT_SCHEMA).parquet(*_paths(path))
     if fmt == "csv":
-        return _csv_reader(spark, COUNTY_REPORT_SCHEMA).csv(_paths(path)).select(*COUNTY_REPORT_COLUMNS)
+        return csv_county_reports(spark.read, _paths(path))
     raise ValueError(f"unknown case format {fmt!r}")
 
 

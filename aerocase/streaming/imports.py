@@ -2,64 +2,49 @@
 
 A file-source stream picks up new files in any order; each micro-batch is
 cleaned and resolved exactly like the batch loads and written with
-``foreachBatch``. Writes are idempotent per micro-batch: rows go to the
-``load_batch=stream-<batch id>`` partitions with dynamic overwrite, so a batch
-replayed after a crash replaces its own partitions instead of doubling them.
-Progress lives in the stream's checkpoint folder, which a restart resumes from.
-
-Ids stay unique across batches through a tiny id log: each batch records the
-largest id it wrote, and the next batch numbers above the largest id logged by
-earlier batches (a replayed batch sees the same earlier entries).
+``foreachBatch``. A micro-batch is a load of its own, named after the stream's
+checkpoint folder and the batch number, so one replayed after a crash replaces
+its own rows, and streams never touch rows of batch loads or of each other.
+Progress lives in the checkpoint folder, which a restart resumes from.
+
+Ids continue above the largest one that other loads hold in the table.
 """
 
 from __future__ import annotations
 
-import os
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerocase.plans import load, warehouse
+from aerocase.plans.incremental import next_id
+from aerocase.sources.raw import csv_county_reports, csv_flight_records
 from aerocase.sources.schemas import COUNTY_REPORT_SCHEMA, FLIGHT_RECORD_SCHEMA, LOAD_BATCH
-from aerocase.sources.sinks import existing_table, read_table, write_table
-
-
-def batch_label(batch_id: int) -> str:
-    return f"stream-{batch_id:010d}"
-
+from aerocase.sources.sinks import read_table, replace_batch
 
-def _id_log_path(location: str, table: str) -> str:
-    return os.path.join(location, "_ids", table)
 
+def batch_label(checkpoint: str, batch_id: int) -> str:
+    """Name of a micro-batch as a load: the same after a restart, different for every stream."""
+    return f"stream-{hashlib.sha256(checkpoint.rstrip('/').encode()).hexdigest()[:12]}-{batch_id:010d}"
 
-def _ids_before(spark: SparkSession, location: str, table: str, batch_id: int) -> int:
-    """Largest id written by batches before ``batch_id`` (−1 when none)."""
-    path = _id_log_path(location, table)
-    log = existing_table(spark, path)
-    if log is None:
-        return -1
-    top = log.where(F.col("batch_id") < F.lit(batch_id)).agg(F.max("max_id")).first()[0]
-    return -1 if top is None else int(top)
 
+def _file_stream(spark: SparkSession, max_files_per_trigger: int | None):
+    reader = spark.readStream
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else reader
 
-def _log_ids(spark: SparkSession, location: str, table: str, batch_id: int, max_id: int | None) -> None:
-    row = spark.createDataFrame([(batch_id, max_id)], "batch_id long, max_id long")
-    write_table(row.withColumn("b", F.col("batch_id")), _id_log_path(location, table), ["b"])
 
+def read_flight_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """Flight files arriving under ``source`` as Parquet or, with ``fmt='csv'``, as the delivered CSV files."""
+    reader = _file_stream(spark, max_files_per_trigger)
+    return csv_flight_records(reader, source) if fmt == "csv" else reader.schema(FLIGHT_RECORD_SCHEMA).parquet(source)
 
-def read_flight_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(FLIGHT_RECORD_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
 
-
-def read_case_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(COUNTY_REPORT_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+def read_case_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """Case report files arriving under ``source``, as Parquet or CSV."""
+    reader = _file_stream(spark, max_files_per_trigger)
+    return csv_county_reports(reader, source) if fmt == "csv" else reader.schema(COUNTY_REPORT_SCHEMA).parquet(source)
 
 
 def start_flight_import(
@@ -69,6 +54,7 @@ def start_flight_import(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Start loading flight files arriving under ``source`` into the flight table at ``location``.
 
@@ -77,18 +63,15 @@ def start_flight_import(
     """
     dims = warehouse.read_dimensions(spark, location)
     flight_path = warehouse.table_path(location, "flight")
-    quarantine_path = warehouse.quarantine_path(location, "flight_records")
+    quarantine_path = warehouse.quarantine_path(location, "flight_records_by_batch")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
-        offset = _ids_before(spark, location, "flight", batch_id) + 1
-        flights = load.build_flights(batch, dims, id_offset=offset)
-        write_table(load.quarantine_flights(batch).withColumn(LOAD_BATCH, F.lit(label)), quarantine_path, [LOAD_BATCH])
-        write_table(warehouse.flights_for_storage(flights, label), flight_path, warehouse.FACT_PARTITIONS)
-        stored = read_table(spark, flight_path).where(F.col(LOAD_BATCH) == F.lit(label))
-        _log_ids(spark, location, "flight", batch_id, stored.agg(F.max("flight_id")).first()[0])
-
-    writer = read_flight_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(write_batch)
+        label = batch_label(checkpoint, batch_id)
+        flights = load.build_flights(batch, dims, id_offset=next_id(spark, flight_path, "flight_id", label))
+        replace_batch(load.quarantine_flights(batch), quarantine_path, label)
+        replace_batch(warehouse.flights_for_storage(flights, label), flight_path, label, ["month"])
+
+    writer = read_flight_stream(spark, source, max_files_per_trigger, fmt).writeStream.foreachBatch(write_batch)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -101,40 +84,26 @@ def start_case_import(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Start loading case report files arriving under ``source`` into the case record table.
 
-    Counties are created on first sight: each batch adds the names it is the
-    first to carry to the county table (as its own partition, so a replay
-    re-adds the same names with the same ids), then resolves its rows.
+    Counties are created on first sight: each batch appends the names it is the
+    first to carry to the county table, where a replay finds them, then
+    resolves its rows.
     """
     state = read_table(spark, warehouse.table_path(location, "state"))
-    county_path = warehouse.table_path(location, "county")
     case_path = warehouse.table_path(location, "case_record")
-    quarantine_path = warehouse.quarantine_path(location, "county_reports")
-
-    def counties_before(batch_id: int) -> DataFrame | None:
-        c = existing_table(spark, county_path)
-        if c is None:
-            return None
-        return c.where(F.col(LOAD_BATCH) < F.lit(batch_label(batch_id))).select("county_id", "name")
+    quarantine_path = warehouse.quarantine_path(location, "county_reports_by_batch")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
-        valid = load.valid_county_reports(batch)
-        known = counties_before(batch_id)
-        extended = load.extend_county_dim(known, valid)
-        added = extended if known is None else extended.join(known.select("county_id"), "county_id", "left_anti")
-        write_table(added.withColumn(LOAD_BATCH, F.lit(label)), county_path, [LOAD_BATCH])
-        county = read_table(spark, county_path).select("county_id", "name")
-        offset = _ids_before(spark, location, "case_record", batch_id) + 1
-        cases = load.build_case_records(batch, state, county, id_offset=offset)
-        write_table(load.quarantine_cases(batch).withColumn(LOAD_BATCH, F.lit(label)), quarantine_path, [LOAD_BATCH])
-        write_table(warehouse.cases_for_storage(cases, label), case_path, warehouse.FACT_PARTITIONS)
-        stored = read_table(spark, case_path).where(F.col(LOAD_BATCH) == F.lit(label))
-        _log_ids(spark, location, "case_record", batch_id, stored.agg(F.max("record_id")).first()[0])
-
-    writer = read_case_stream(spark, source, max_files_per_trigger).writeStream.foreachBatch(write_batch)
+        label = batch_label(checkpoint, batch_id)
+        county = warehouse.add_counties(spark, location, load.valid_county_reports(batch))
+        cases = load.build_case_records(batch, state, county, id_offset=next_id(spark, case_path, "record_id", label))
+        replace_batch(load.quarantine_cases(batch), quarantine_path, label)
+        replace_batch(warehouse.cases_for_storage(cases, label), case_path, label, ["month"])
+
+    writer = read_case_stream(spark, source, max_files_per_trigger, fmt).writeStream.foreachBatch(write_batch)
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
