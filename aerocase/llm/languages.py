@@ -29,9 +29,10 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """n-gram buckets, where each word starts in them, and each word's document.
 
-    An n-gram is a byte of a word with the three bytes before it, the blank before the word included.
+    An n-gram is a byte of a word with the three bytes before it; blanks before
+    each text keep those of its neighbour out.
     """
-    lower = pa.array([f" {t.lower()}" if t else "" for t in texts.to_pylist()], pa.string())
+    lower = pa.array([" " * (GRAM - 1) + t.lower() if t else "" for t in texts.to_pylist()], pa.string())
     bounds, raw = offsets_and_bytes(lower)
     raw = LETTERS[raw]
     code = np.zeros(len(raw), np.uint64)
@@ -39,7 +40,7 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         code = code * np.uint64(256) + np.concatenate([np.full(back, 32, np.uint8), raw])[: len(raw)]
     inside = np.flatnonzero(raw != 32)
     grams = ((code[inside] * MIX) >> np.uint64(64 - 17)).astype(np.int64)
-    starts = np.flatnonzero(raw[inside - 1] == 32)  # every text starts with a blank
+    starts = np.flatnonzero(raw[inside - 1] == 32)  # every text starts with blanks
     document = np.searchsorted(bounds, inside[starts], "right") - 1
     return grams, starts, document
 
@@ -121,17 +122,28 @@ def choose_languages(logs: np.ndarray, first: np.ndarray) -> np.ndarray:
     return chosen
 
 
+def _hash_below(share: float) -> int:
+    """The value that so large a share of 64-bit hashes does not exceed."""
+    return min((1 << 63) - 1, int(share * (1 << 64)) - (1 << 63))
+
+
 def fit(labelled: DataFrame, text: str, language: str, order: Column, sample: int = SAMPLE) -> LanguageModel:
     """A model from at most ``sample`` rows of each language, the first by ``order``; rows without a language or text are left out.
 
+    ``order`` is a hash, spread evenly over 64-bit integers, so that a language's
+    number of rows tells below which value its first ones lie and only those are
+    ranked. Fewer rows than ``sample`` are all taken, whatever their order.
     The n-gram counts that reach the driver have a fixed size for each language.
     """
     rows = labelled.select(F.col(f"`{language}`").alias("language"), F.col(f"`{text}`").alias("text"), order.alias("order")).dropna(subset=["language", "text"])
-    first = F.row_number().over(Window.partitionBy("language").orderBy("order"))
-    last = rows.select("language", "order").withColumn("n", first).where(F.col("n") <= sample).groupBy("language").agg(F.max("order").alias("last")).collect()
-    languages = sorted(r["language"] for r in last)
-    if not languages:
+    many = {r["language"]: r["count"] for r in rows.groupBy("language").count().collect()}
+    if not many:
         return LanguageModel([], np.zeros((0, BUCKETS)))
+    languages = sorted(many)
+    below = F.create_map(*[x for k, n in many.items() for x in (F.lit(k), F.lit(_hash_below(1.25 * sample / n)).cast("long"))])
+    first = F.row_number().over(Window.partitionBy("language").orderBy("order"))
+    ranked = rows.select("language", "order").where(F.col("order") <= below[F.col("language")]).withColumn("n", first)
+    last = ranked.where(F.col("n") <= sample).groupBy("language").agg(F.max("order").alias("last")).collect()
     limit = F.create_map(*[F.lit(x) for r in last for x in (r["language"], r["last"])])
     chosen = rows.where(F.col("order") <= limit[F.col("language")]).select("language", "text")
     cells = chosen.mapInArrow(_count(languages), "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()

@@ -200,13 +200,14 @@ def remove_repeated_lines(documents: DataFrame, key: str, text: str, edits: int
     Of each class of lines linked by at most ``edits`` byte edits, the first
     stays: that of the smallest key, and in it the topmost. Lines of under
     ``least`` bytes always stay. Null texts stay null and have no lines. Rows that
-    repeat a key are treated as one document given again: a line stays in all of
-    them or in none.
+    repeat a key with its text are one document given again: a line stays in all
+    of them or in none. Different texts of one key are different documents.
     """
     spark = documents.sparkSession
     near = near_lines(documents, text, edits, least)
     split = F.split(F.col(f"`{text}`").cast("string"), "\n")
-    each = documents.select(F.col(f"`{key}`").alias("_key"), F.posexplode(split).alias("at", "line_text"))
+    document = F.struct(F.col(f"`{key}`").alias("key"), F.xxhash64(F.col(f"`{text}`")).alias("content"))
+    each = documents.select(document.alias("_key"), F.posexplode(split).alias("at", "line_text"))
     each = each.where(F.octet_length("line_text") >= least).select("_key", "at", F.xxhash64("line_text").alias("line"))
     folder = work_location(spark, "line-places")
     each.join(sized_broadcast(near), "line", "left").select("_key", "at", F.coalesce("class", "line").alias("class")).write.parquet(folder)
@@ -217,7 +218,7 @@ def remove_repeated_lines(documents: DataFrame, key: str, text: str, edits: int
     later.groupBy("_key").agg(F.collect_set("at").alias("_removed")).write.parquet(removed_folder)
     removed = sized_broadcast(spark.read.parquet(removed_folder))
 
-    joined = documents.join(removed, F.col(f"`{key}`").eqNullSafe(F.col("_key")), "left")
+    joined = documents.join(removed, document == F.col("_key"), "left")
     gone = F.coalesce("_removed", F.array().cast("array<int>"))
     kept = F.array_join(F.filter(split, lambda _, i: ~F.array_contains(gone, i)), "\n")
     others = [F.col(f"`{c}`") for c in documents.columns if c not in (text, "n_lines", "n_removed")]

@@ -200,6 +200,24 @@ def test_repeated_lines_go_once(documents, texts, monkeypatch, meeting_rows):
     assert rows[11]["text"] == texts[11] and rows[12]["n_removed"] == 2
 
 
+def test_texts_that_share_a_key_lose_their_own_lines_only(spark):
+    common = "one common line of words here"
+    rows = [(1, common), (2, f"{common}\nthe second text, first line"), (2, f"some other text under this key\n{common}"), (None, f"{common}\nno key")]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame([*rows, rows[2]], "doc_id long, text string"), "doc_id", "text")
+    left = sorted((r["doc_id"] or 0, r["text"]) for r in found.collect())
+    other = (2, "some other text under this key")
+    assert left == [(0, f"{common}\nno key"), (1, ""), other, other, (2, "the second text, first line")]
+
+
+def test_languages_are_fitted_on_a_bounded_sample(spark):
+    rows = spark.range(3000).select(F.lit("one").alias("lang"), F.concat(F.lit("word"), F.when(F.col("id") < 2900, "a").otherwise("b")).alias("text"), "id")
+    order = F.xxhash64("id")
+    model = languages.fit(rows, "text", "lang", order, sample=200)
+    first = rows.orderBy(order).limit(200).select("text")
+    same = languages.fit(first.withColumn("lang", F.lit("one")), "text", "lang", F.lit(0).cast("long"))
+    assert (model.logs == same.logs).all()
+
+
 def test_word_statistics(documents, texts):
     rows = {r["doc_id"]: r for r in quality.judge(documents, "text", os.environ["TOKENIZER_DIR"]).collect()}
     for key, text in texts.items():
