@@ -31,10 +31,18 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, "doc_id", "text", shingle=3, radius=3)
-    others = groups.where(F.col("key") != F.col("component")).select(F.col("key").alias("doc_id")).distinct()
-    return docs.join(sized_broadcast(others), "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near-duplicates.
+
+    Different texts of one id are different documents; a row given again stays once.
+    """
+    rows = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("content")))
+    groups = simhash.near_duplicates(rows, "_row", "text", shingle=3, radius=3)
+    copies = groups.groupBy("key").agg(F.min("component").alias("component"), F.count("*").alias("n"))
+    first = F.col("key") == F.col("component")
+    copies = copies.where(~first | (F.col("n") > 1)).select(F.col("key").alias("_row"), first.alias("_first"))
+    marked = rows.join(sized_broadcast(copies), "_row", "left")
+    repeated = marked.where("_first").dropDuplicates(["_row"])
+    return marked.where(F.col("_first").isNull()).unionByName(repeated).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
