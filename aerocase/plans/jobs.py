@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from aerocase.plans import analyses, incremental, load, network, quality, reports, standin, warehouse
+from aerocase.plans import analyses, incremental, load, network, outlook, quality, reports, standin, warehouse
 from aerocase.session import work_location
 from aerocase.sources.raw import RawInputs, read_raw_folder
 from aerocase.sources.schemas import CASE_RECORD_COLUMNS, FLIGHT_COLUMNS
@@ -146,6 +146,17 @@ top_airports = _over_warehouse(analyses.top_airports)
 approx_distinct_aircraft_by_airline = _over_warehouse(analyses.approx_distinct_aircraft_by_airline)
 approx_median_airtime_by_airline = _over_warehouse(analyses.approx_median_airtime_by_airline)
 approx_heavy_airports = _over_warehouse(analyses.approx_heavy_airports)
+case_exposure_by_state = _over_warehouse(outlook.case_exposure_by_state)
+traffic_recovery_by_airport = _over_warehouse(outlook.traffic_recovery_by_airport)
+forecast_departures_by_state = _over_warehouse(outlook.forecast_departures_by_state)
+
+
+def repair_case_series(spark: SparkSession, raw_dir: str, location: str | None = None) -> DataFrame:
+    """Write the repaired county series as a table, and return each state's plausible cases per day."""
+    wh = stored_warehouse(spark, raw_dir)
+    path = warehouse.table_path(location or _fresh(spark, "repaired-cases"), "county_series")
+    outlook.repaired_county_series(wh).write.mode("overwrite").parquet(path)
+    return outlook.repair_case_series(wh, spark.read.parquet(path))
 
 
 # ---------------------------------------------------------------- loads and import
