@@ -219,8 +219,10 @@ def cut_repeats(documents: DataFrame, key: str, text: str, length: int = 200) ->
         p["anchor"].alias("anchor"), p["kinds"].alias("kinds"), p["place"].alias("place"), part(F.greatest(p["place"] - reach, F.lit(0)), p["place"]).alias("before"), part(p["place"], p["place"] + length).alias("after")
     )
     once = texts.join(wanted.hint("shuffle_hash"), F.col("doc") == F.col("of")).select("doc", F.explode(F.transform("places", surroundings)).alias("p"))
+    # A document given again would meet itself at each anchor.
+    once = once.select("doc", "p.*").dropDuplicates(["doc", "anchor", "place"])
     around_folder = work_location(spark, "anchor-texts")
-    once.select("doc", "p.*").write.option("compression", "zstd").parquet(around_folder)
+    once.write.option("compression", "zstd").parquet(around_folder)
     once = spark.read.parquet(around_folder)
     small = once.where(F.col("kinds") <= GROUP_ROWS).select("anchor", "doc", "place", "before", "after")
     compared = small.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_compare(length), "doc bigint, start bigint, end bigint")

@@ -171,6 +171,17 @@ def test_repeats_match_brute_force(documents, texts, monkeypatch, group_rows):
         assert sum(s["end"] - s["start"] for s in rows[key]["spans"]) == sum(covered)
 
 
+@pytest.mark.parametrize("group_rows", [repeats.GROUP_ROWS, 1])
+def test_a_document_given_again_repeats_nothing(spark, monkeypatch, group_rows):
+    monkeypatch.setattr(repeats, "GROUP_ROWS", group_rows)
+    pick = random.Random(6)
+    letters = lambda n: "".join(pick.choices("abcdefghij ", k=n))
+    shared = [letters(150) for _ in range(20)]  # too short for a repeat, long enough for equal anchors
+    rows = [(k, "".join(x + letters(300) for x in shared)) for k in (1, 2)]
+    found = repeats.cut_repeats(spark.createDataFrame([*rows, rows[0]], "doc_id long, text string"), "doc_id", "text").collect()
+    assert sorted((r["key"], bytes(r["kept"]).decode()) for r in found) == sorted([*rows, rows[0]])
+
+
 def test_edit_distance_and_signatures():
     pick = random.Random(2)
 
