@@ -27,7 +27,7 @@ from aerocase.operators.joins import sized_broadcast
 from aerocase.session import work_location
 
 EDITS = 2
-LEAST_BYTES = 20
+LEAST_BYTES = 20  # of lines that are compared by edits; shorter ones repeat only if equal
 # Of more lines that meet over one segment, only those with more in common are compared.
 MEETING_ROWS = 2000
 SEED = 42  # of the session's own xxhash64, so both give equal ids
@@ -199,7 +199,7 @@ def remove_repeated_lines(documents: DataFrame, key: str, text: str, edits: int
 
     Of each class of lines linked by at most ``edits`` byte edits, the first
     stays: that of the smallest key, and in it the topmost. Lines of under
-    ``least`` bytes always stay. Null texts stay null and have no lines. Rows that
+    ``least`` bytes are copies only if equal; blank ones of them always stay. Null texts stay null and have no lines. Rows that
     repeat a key with its text are one document given again: a line stays in all
     of them or in none. Different texts of one key are different documents.
     """
@@ -208,7 +208,7 @@ def remove_repeated_lines(documents: DataFrame, key: str, text: str, edits: int
     split = F.split(F.col(f"`{text}`").cast("string"), "\n")
     document = F.struct(F.col(f"`{key}`").alias("key"), F.xxhash64(F.col(f"`{text}`")).alias("content"))
     each = documents.select(document.alias("_key"), F.posexplode(split).alias("at", "line_text"))
-    each = each.where(F.octet_length("line_text") >= least).select("_key", "at", F.xxhash64("line_text").alias("line"))
+    each = each.where((F.octet_length("line_text") >= least) | F.col("line_text").rlike(r"(?U)\S")).select("_key", "at", F.xxhash64("line_text").alias("line"))
     folder = work_location(spark, "line-places")
     each.join(sized_broadcast(near), "line", "left").select("_key", "at", F.coalesce("class", "line").alias("class")).write.parquet(folder)
     places = spark.read.parquet(folder)

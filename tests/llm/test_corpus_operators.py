@@ -220,6 +220,12 @@ def test_texts_that_share_a_key_lose_their_own_lines_only(spark):
     assert left == [(0, f"{common}\nno key"), (1, ""), other, other, (2, "the second text, first line")]
 
 
+def test_short_lines_go_if_equal(spark):
+    rows = [(1, "Read more\n\nfirst\n \u3000\n"), (2, "Read more\n\nRead mores\n \u3000\nRead more\n")]
+    found = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text")
+    assert {r["doc_id"]: (r["text"], r["n_removed"]) for r in found.collect()} == {1: (rows[0][1], 0), 2: ("\nRead mores\n \u3000\n", 2)}
+
+
 def test_languages_are_fitted_on_a_bounded_sample(spark):
     rows = spark.range(3000).select(F.lit("one").alias("lang"), F.concat(F.lit("word"), F.when(F.col("id") < 2900, "a").otherwise("b")).alias("text"), "id")
     order = F.xxhash64("id")
