@@ -1,9 +1,9 @@
 """Quality rules from word statistics and tokenizer fertility.
 
 A public vocabulary spells ordinary prose with few tokens. Text that needs many
-tokens for its characters, falls back to single bytes, or uses few or evenly
-scattered tokens is seldom prose. What is usual differs between scripts, so each
-script has its own bands.
+tokens for its characters, falls back to single bytes, or uses few different
+tokens is seldom prose. What is usual differs between scripts, and within one for
+languages with many letters of their own, so each has its own band.
 """
 
 from __future__ import annotations
@@ -37,14 +37,33 @@ class Band:
     least_entropy: float
 
 
+# Just outside what clean text in the languages of each script measures.
 BANDS = {
-    "latin": Band(1.0, 8.0, 0.25, 0.35),
-    "cyrillic": Band(0.9, 8.0, 0.10, 0.35),
-    "greek": Band(0.6, 6.0, 0.20, 0.35),
-    "other": Band(0.25, 6.0, 1.00, 0.25),
+    "latin": Band(1.69, 8.0, 0.20, 0.35),
+    "latin_extended": Band(1.10, 8.0, 0.20, 0.35),
+    "greek": Band(1.30, 6.0, 0.20, 0.35),
+    "cyrillic": Band(1.35, 8.0, 0.10, 0.35),
+    "cyrillic_extended": Band(0.90, 8.0, 0.50, 0.35),
+    "armenian": Band(0.65, 6.0, 0.65, 0.35),
+    "semitic": Band(0.90, 6.0, 0.30, 0.35),
+    "south_asian": Band(0.30, 6.0, 0.93, 0.25),  # with Georgian and Ethiopic, which the vocabulary spells in bytes
+    "east_asian": Band(0.60, 6.0, 0.40, 0.25),
+    "other": Band(0.40, 6.0, 0.50, 0.25),
 }
 # First bytes of the UTF-8 sequences of each script's letters.
-LEADS = {"latin": [*range(65, 91), *range(97, 123), *range(0xC3, 0xCA)], "greek": [0xCE, 0xCF], "cyrillic": [0xD0, 0xD1, 0xD2, 0xD3], "other": [*range(0xD4, 0xF5)]}
+LEADS = {
+    "latin": [*range(65, 91), *range(97, 123), *range(0xC3, 0xCA)],
+    "greek": [0xCE, 0xCF],
+    "cyrillic": [0xD0, 0xD1, 0xD2, 0xD3],
+    "armenian": [0xD4, 0xD5, 0xD6],
+    "semitic": [*range(0xD7, 0xDC)],
+    "south_asian": [0xE0, 0xE1],
+    "east_asian": [*range(0xE3, 0xEE)],
+    "other": [*range(0xDC, 0xE0), 0xE2, *range(0xEE, 0xF5)],
+}
+# Those of letters, and of marks, that only some languages of a script have.
+EXTENDED = {"latin": [*range(0xC3, 0xCE), 0xE1], "cyrillic": [0xD2, 0xD3]}
+EXTENDED_SHARE = 0.05
 
 
 def _repeated(words: list[bytes]) -> int:
@@ -67,7 +86,9 @@ def _repeated(words: list[bytes]) -> int:
 
 def _script(raw: bytes) -> str:
     counts = np.bincount(np.frombuffer(raw, np.uint8), minlength=256)
-    return max(LEADS, key=lambda k: counts[LEADS[k]].sum())
+    script = max(LEADS, key=lambda k: counts[LEADS[k]].sum())
+    extended = sum(counts[b] for b in EXTENDED.get(script, ())) > EXTENDED_SHARE * counts[LEADS[script]].sum()
+    return f"{script}_extended" if extended else script
 
 
 def _judge(path: str, bands: dict[str, Band]):

@@ -247,6 +247,35 @@ def test_word_statistics(documents, texts):
     assert rows[1]["kept"] and not rows[9]["kept"] and not rows[4]["kept"]
 
 
+def test_tokens_tell_prose_from_random_characters(spark):
+    pick = random.Random(4)
+    span = lambda a, b, n: "".join(chr(pick.randint(a, b)) for _ in range(n))
+    # Made up for the test: none of these is real data.
+    junk = [
+        lambda: base64.b64encode(pick.randbytes(57)).decode(),
+        lambda: pick.randbytes(32).hex(),
+        lambda: span(33, 126, 40),
+        lambda: span(97, 122, 12),
+        lambda: span(0x430, 0x44F, 9),
+        lambda: span(0x4E00, 0x9FA5, 9),
+        lambda: span(0xE000, 0xF8FF, 12),
+        lambda: span(0x20000, 0x2A6DF, 12),
+    ]
+    clean = [
+        "All human beings are born free and equal in dignity and rights. They are endowed with reason and conscience.",
+        "Visi cilvēki piedzimst brīvi un vienlīdzīgi savā pašcieņā un tiesībās. Viņi ir apveltīti ar saprātu un sirdsapziņu.",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью.",
+        "Барлык кешеләр дә азат һәм үз абруйлары һәм хокуклары ягыннан тиң булып туалар.",
+        "Όλοι οι άνθρωποι γεννιούνται ελεύθεροι και ίσοι στην αξιοπρέπεια και τα δικαιώματα.",
+        "모든 인간은 태어날 때부터 자유로우며 그 존엄과 권리에 있어 동등하다. 인간은 천부적으로 이성과 양심을 부여받았으며",
+        "ყველა ადამიანი იბადება თავისუფალი და თანასწორი თავისი ღირსებითა და უფლებებით. მათ მინიჭებული აქვთ გონება და სინდისი",
+    ]
+    rows = [(i, " ".join(f() for _ in range(60))) for i, f in enumerate(junk)] + [(100 + i, t) for i, t in enumerate(clean)]
+    found = quality.judge(spark.createDataFrame(rows, "doc_id long, text string"), "text", os.environ["TOKENIZER_DIR"]).collect()
+    assert not any(r["base_failed"] for r in found)
+    assert {r["doc_id"] for r in found if r["kept"]} == {100 + i for i in range(len(clean))}
+
+
 def test_language_mixtures(spark, empty):
     one, two = "abra cadabra banana mazda plaza".split(), "wolkig himmel zimmer und schnee".split()
     pick = random.Random(9)
