@@ -1,8 +1,8 @@
 """Session helpers: a local session for tests and a shared work folder.
 
 Jobs that cut lineage or stage tables write under the folder the cluster names
-in ``spark.checkpoint.dir``. Only when that setting is absent (a local run or a
-test) is a fresh private folder created and registered.
+in ``spark.checkpoint.dir``. Only when neither that setting nor the context's own
+checkpoint folder is set (a local run or a test) is a fresh private folder made.
 """
 
 from __future__ import annotations
@@ -37,15 +37,16 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app_name:
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder, created privately only when none is set."""
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getConf().get(CHECKPOINT_CONF, None)
+    if not root and context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
             raise ValueError(f"{CHECKPOINT_CONF} must name a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="aerocase-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
-    return root
+        # The setting itself is fixed once a session runs; the context remembers the folder.
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="aerocase-"))
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
+    return root or context.getCheckpointDir()
 
 
 def work_location(spark: SparkSession, name: str) -> str:

@@ -1,19 +1,15 @@
 import os
-import tempfile
 
 import pytest
 
-from aerocase.session import CHECKPOINT_CONF, local_session
+from aerocase.session import local_session
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = local_session("*", shuffle_partitions=8, app_name="aerocase-tests")
-    if not session.conf.get(CHECKPOINT_CONF, None):
-        session.conf.set(CHECKPOINT_CONF, tempfile.mkdtemp(prefix="aerocase-tests-"))
-    yield session
+    yield local_session("*", shuffle_partitions=8, app_name="aerocase-tests")
 
 
 @pytest.fixture(scope="session")
