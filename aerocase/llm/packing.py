@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerocase.llm.arrays import append_columns
-from aerocase.llm.vocabulary import load_ranks
+from aerocase.llm.vocabulary import encoder, load_ranks
 from aerocase.session import work_location
 
 SPECIAL = "<|endoftext|>"
@@ -40,13 +40,13 @@ def _encoder(folder: str, end_id: int):
     def worker():
         from tokenizers import Tokenizer
 
-        fast = load_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+        encode = encoder(load_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken")))
         exact = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
         unsure = re.compile(r"[\x1c-\x1f\x85]|[^\x00-ԯḀ-⁯₠-₿　-ヿ一-龥가-힣ﬀ-ﬆ�]|" + re.escape(SPECIAL))
 
         def one(text: str | None) -> bytes:
             text = text or ""
-            ids = exact.encode(text, add_special_tokens=False).ids if unsure.search(text) else fast.encode_ordinary(text)
+            ids = encode(text, lambda piece: exact.encode(piece, add_special_tokens=False).ids) if unsure.search(text) else encode(text)
             return np.array([*ids, end_id], "<u4").tobytes()
 
         return lambda texts: [pa.array([one(t) for t in texts.to_pylist()], pa.binary())]

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from aerocase.llm.arrays import append_columns
-from aerocase.llm.vocabulary import load_ranks
+from aerocase.llm.vocabulary import encoder, load_ranks
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
@@ -95,7 +95,9 @@ def _judge(path: str, bands: dict[str, Band]):
     def worker():
         vocabulary = load_ranks(path)
         # Tokens for bytes that are only a part of a character.
-        in_parts = [vocabulary.encode_single_token(bytes([b])) for b in range(128, 256)]
+        in_parts = np.zeros(vocabulary.n_vocab, bool)
+        in_parts[[vocabulary.encode_single_token(bytes([b])) for b in range(128, 256)]] = True
+        encode = encoder(vocabulary)
 
         def one(text: str | None) -> tuple:
             raw = (text or "").encode("utf-8", "replace")
@@ -105,11 +107,11 @@ def _judge(path: str, bands: dict[str, Band]):
             lines = [x for x in raw.split(b"\n") if x.strip()]
             repeated = _repeated(words)
             failed = len(words) < 10 or 100 * repeated > 20 * len(words)
-            tokens = np.bincount(vocabulary.encode_ordinary(text or ""), minlength=vocabulary.n_vocab)
-            script, n = _script(joined), max(1, int(tokens.sum()))
-            share = tokens[tokens > 0] / n
+            tokens = np.array(encode(text or ""), np.int64)
+            script, n = _script(joined), max(1, len(tokens))
+            share = np.unique(tokens, return_counts=True)[1] / n
             entropy = float(-(share * np.log2(share)).sum() / np.log2(n)) if n > 1 else 0.0
-            per_token, in_bytes = chars / n, float(tokens[in_parts].sum() / n)
+            per_token, in_bytes = chars / n, float(in_parts[tokens].sum() / n)
             band = bands[script]
             usual = band.least_chars <= per_token <= band.most_chars and in_bytes <= band.most_bytes and entropy >= band.least_entropy
             symbols = len(raw) - len(raw.translate(None, SYMBOLS))
