@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerocase.llm import decontaminate, languages, likelihood, line_dedup, packing, quality, repeats, secret_ledger, simhash
+from aerocase.llm import decontaminate, languages, likelihood, line_dedup, packing, passages, phrases, quality, repeats, secret_ledger, simhash
 from aerocase.session import work_location
 
 
@@ -88,3 +88,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = repeats.cut_repeats(_table(spark, folder, "documents"), "doc_id", "text", length=200)
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return cut.select(F.col("key").alias("doc_id"), "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def known_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without passages of 13 words that an earlier document holds too."""
+    cut = passages.remove_known_passages(_table(spark, folder, "documents"), "doc_id", "text", length=13)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select(F.col("key").alias("doc_id"), "n_words", removed.alias("n_removed"), _sha256(F.col("kept")).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 closest phrases of two to four words in each language's documents."""
+    return phrases.find_phrases(_table(spark, folder, "documents"), "text", "lang")
