@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerocase.llm.arrays import offsets_and_bytes, slices
-from aerocase.llm.shards import by_shard, joined, low_bytes, shard_bits, shard_by_shard
+from aerocase.llm.shards import by_shard, deal, joined, low_bytes, shard_bits, shard_by_shard
 from aerocase.llm.words import find_words, mixed, rolling, word_hashes
 from aerocase.operators.joins import sized_broadcast
+from aerocase.session import work_location
 
 SPACES = b" \t\n\v\f\r"
 # Windows that a task settles among themselves before it sends the rest.
@@ -177,7 +178,9 @@ def remove_known_passages(documents: DataFrame, key: str, text: str, length: int
     texts = texts.join(sized_broadcast(shared), "doc", "left").withColumn("copy", F.when(F.col("shared"), F.xxhash64("text")).otherwise(F.lit(0).cast("long")))
 
     windows = texts.select("doc", "copy", "text").mapInArrow(_send(length, bits), _FIELDS)
-    repeated = windows.repartition("shard").sortWithinPartitions("shard").mapInArrow(_count(bits), _FIELDS)
-    spans = repeated.repartition("shard").sortWithinPartitions("shard").mapInArrow(_merge(length), "doc bigint, copy bigint, spans array<struct<start:bigint,end:bigint>>")
+    repeated = deal(windows).mapInArrow(_count(bits), _FIELDS)
+    folder = work_location(documents.sparkSession, "known-passages")
+    deal(repeated).mapInArrow(_merge(length), "doc bigint, copy bigint, spans array<struct<start:bigint,end:bigint>>").write.parquet(folder)
+    spans = sized_broadcast(documents.sparkSession.read.parquet(folder))
     schema = f"key {dict(texts.dtypes)['key']}, n_words bigint, spans array<struct<start:bigint,end:bigint>>, kept string"
-    return texts.join(spans.hint("shuffle_hash"), ["doc", "copy"], "left").select("key", "text", F.coalesce("spans", F.array().cast("array<struct<start:bigint,end:bigint>>")).alias("spans")).mapInArrow(_cut, schema)
+    return texts.join(spans, ["doc", "copy"], "left").select("key", "text", F.coalesce("spans", F.array().cast("array<struct<start:bigint,end:bigint>>")).alias("spans")).mapInArrow(_cut, schema)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from aerocase.llm.arrays import LOWER, offsets_and_bytes, slices
 from aerocase.llm.quotient import FIELDS, MOST, Layout, counted, filters, merged
-from aerocase.llm.shards import joined, low_bytes, shard_bits, shard_by_shard
+from aerocase.llm.shards import deal, joined, low_bytes, shard_bits, shard_by_shard
 from aerocase.llm.words import find_words, word_hashes
 from aerocase.operators.joins import sized_broadcast
 from aerocase.operators.keys import number_rows
@@ -144,8 +144,7 @@ def find_phrases(documents: DataFrame, text: str, lang: str, least: int = 30, lo
 
     ids = each.join(sized_broadcast(known.select("lang", "word", "id")), ["lang", "word"]).groupBy("shelf").agg(F.collect_list(F.struct("place", "id")).alias("known"))
     coded = shelves.select("shelf", "codes_low", "codes_high").join(ids, "shelf").select("codes_low", "codes_high", F.col("known.place").alias("place"), F.col("known.id").alias("id"))
-    shards = coded.mapInArrow(_sequences(layout, longest), FIELDS).repartition("shard").sortWithinPartitions("shard")
-    shards.mapInArrow(_frequent(layout, least), "ids array<bigint>, f bigint").write.parquet(f"{folder}/sequences")
+    deal(coded.mapInArrow(_sequences(layout, longest), FIELDS)).mapInArrow(_frequent(layout, least), "ids array<bigint>, f bigint").write.parquet(f"{folder}/sequences")
     sequences = spark.read.parquet(f"{folder}/sequences")
 
     # A part of a frequent phrase is at least as frequent, so all parts are known.

@@ -12,12 +12,18 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shard_bits(spark: SparkSession, least: int = 8) -> int:
-    """Shards, as a power of two: sixteen or more for each shuffle partition, so that each fits a task's memory."""
-    return max(least, (16 * int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
+    """Shards, as a power of two: two or more for each shuffle partition; many more would leave little to pack in a row."""
+    return max(least, (2 * int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
+
+
+def deal(packed: DataFrame) -> DataFrame:
+    """Rows with each shard in one partition, shard after shard; partitions get equally many shards."""
+    partitions = int(packed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return packed.repartitionById(partitions, "shard").sortWithinPartitions("shard")
 
 
 def by_shard(shard: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, list[pa.Array]]:
