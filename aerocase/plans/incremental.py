@@ -1,20 +1,16 @@
 """Incremental loads: append a delivered flight file or a case batch, resume an import.
 
-Each load writes its own ``load_batch`` partitions with dynamic partition
-overwrite, so a rerun of the same file or batch replaces its rows instead of
-doubling them, and rows of other loads keep their ids and values. New ids
-start above the table's current maximum, so they never collide.
-
-The resumable import commits one delivered flight file per job and records
-each committed file in a progress table afterwards. A restarted import skips
-recorded files and rewrites any file that was in flight when it stopped;
-Spark's commit protocol never exposes a stopped job's partial files.
+Each load writes a ``load_batch`` of its own, so a rerun of the same file or
+batch replaces its rows instead of doubling them, and rows of other loads keep
+their ids and values. New ids start above the table's current maximum, so they
+never collide.
+
+The resumable import publishes the flights of a few delivered files at a time.
+A restarted import asks the warehouse which deliveries it holds and loads the others.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +18,8 @@ from aerocase.operators.joins import sized_broadcast
 from aerocase.plans import load, warehouse
 from aerocase.sources.raw import RawInputs
 from aerocase.sources.schemas import LOAD_BATCH
-from aerocase.sources.sinks import existing_table, read_table, replace_batch, replace_table
+from aerocase.sources.sinks import existing_table, read_table, replace_batch
+from aerocase.sources.versions import Change, Tables
 
 
 def next_id(spark: SparkSession, path: str, column: str, batch: str) -> int:
@@ -35,6 +32,21 @@ def next_id(spark: SparkSession, path: str, column: str, batch: str) -> int:
     return 0 if top is None else int(top) + 1
 
 
+def load_files(change: Change, records: DataFrame, names: list[str], rules: load.FlightRules = load.FlightRules(), show: bool = True) -> dict[str, int]:
+    """Load the delivered files ``names``, whose rows are ``records``, in place of their earlier rows.
+
+    Writes flights and quarantine in one change, and returns the flights of each
+    file that has any. With ``show=False`` the flights wait to be shown by file.
+    """
+    dims = {d: change.read(d) for d in load.DIMENSIONS}
+    change.drop("flight", names)
+    top = change.read("flight").agg(F.max("flight_id")).first()[0] if "flight" in change else None
+    flights = load.build_flights(records, dims, rules, id_offset=0 if top is None else top + 1)
+    change.drop("quarantine_flight_records", names)
+    change.add("quarantine_flight_records", load.quarantine_flights(records).withColumn(LOAD_BATCH, F.col("file_name")), [LOAD_BATCH])
+    return change.add("flight", warehouse.flights_for_storage(flights, F.col("file_name")), warehouse.FACT_PARTITIONS, show)
+
+
 def append_flight_file(
     spark: SparkSession,
     raw: RawInputs,
@@ -48,15 +60,10 @@ def append_flight_file(
     replaces its flights; their new ids start above the current maximum id of
     the other files' rows. Late rows count under their own date and month.
     """
-    dims = warehouse.read_dimensions(spark, location)
-    flight_path = warehouse.table_path(location, "flight")
-    offset = next_id(spark, flight_path, "flight_id", file_name)
-    records = raw.flight_records.where(F.col("file_name") == F.lit(file_name))
-    flights = load.build_flights(records, dims, rules, id_offset=offset)
-    replace_batch(load.quarantine_flights(records), warehouse.quarantine_path(location, "flight_records_by_batch"), file_name)
-    replace_batch(warehouse.flights_for_storage(flights, file_name), flight_path, file_name, ["month"])
-    stored = read_table(spark, flight_path)
-    return stored.where(F.col(LOAD_BATCH) == F.lit(file_name)).drop(LOAD_BATCH)
+    change = Change(spark, location)
+    load_files(change, raw.flight_records.where(F.col("file_name") == F.lit(file_name)), [file_name], rules)
+    change.publish()
+    return change.read("flight").where(F.col(LOAD_BATCH) == F.lit(file_name)).drop(LOAD_BATCH)
 
 
 def append_case_batch(
@@ -76,7 +83,7 @@ def append_case_batch(
     case_path = warehouse.table_path(location, "case_record")
     offset = next_id(spark, case_path, "record_id", batch_name)
     cases = load.build_case_records(batch, state, county, id_offset=offset)
-    replace_batch(load.quarantine_cases(batch), warehouse.quarantine_path(location, "county_reports_by_batch"), batch_name)
+    replace_batch(load.quarantine_cases(batch), warehouse.quarantine_path(location, "county_reports"), batch_name)
     replace_batch(warehouse.cases_for_storage(cases, batch_name), case_path, batch_name, ["month"])
     out = read_table(spark, case_path).where(F.col(LOAD_BATCH) == F.lit(batch_name)).drop(LOAD_BATCH)
     names = county.select("county_id", F.col("name").alias("county_name"))
@@ -88,16 +95,10 @@ def append_case_batch(
 # ---------------------------------------------------------------- resumable import
 
 
-def _progress_path(location: str) -> str:
-    return os.path.join(location, "_progress", "flight_files")
-
-
-def committed_files(spark: SparkSession, location: str) -> set[str]:
-    """Flight files whose rows are committed to the flight table."""
-    progress = existing_table(spark, _progress_path(location))
-    if progress is None:
-        return set()
-    return {r[0] for r in progress.select("file_name").distinct().collect()}
+def loaded_files(spark: SparkSession, location: str) -> set[str]:
+    """Flight files whose rows, flights or not, the warehouse at ``location`` holds."""
+    files = existing_table(spark, warehouse.table_path(location, "loaded_file"))
+    return set() if files is None else {r[0] for r in files.select("file_name").distinct().collect()}
 
 
 def resumable_import(
@@ -105,45 +106,34 @@ def resumable_import(
     raw: RawInputs,
     location: str,
     max_files: int | None = None,
+    group: int = 6,
 ) -> DataFrame:
-    """Import the warehouse one delivered flight file at a time, resuming from recorded progress.
-
-    Dimensions are rebuilt only when no file is committed yet, so a resumed
-    import keeps the ids its committed flights use. ``max_files`` bounds how
-    many new files this run commits (a bounded run stops there, as a stopped
-    import would). Counties and cases are loaded once all flight files are in.
-    Returns the table counts once complete; a bounded run that stops early
-    returns the names of the files committed so far.
+    """Import the warehouse a few delivered flight files at a time, resuming where a stopped import got to.
+
+    Dimensions are rebuilt only when no file is loaded yet, so a resumed import
+    keeps the ids its flights use. ``group`` files are read in one pass and
+    published together, with a note of their names. ``max_files`` bounds how many
+    new files this run loads (it stops there, as a stopped import would).
+    Counties and cases follow once all flight files are in. Returns the table
+    counts once complete, before that the names of the files loaded so far.
     """
-    done = committed_files(spark, location)
+    done = loaded_files(spark, location)
     if not done:
         warehouse.load_lookup_dims(spark, raw, location)
     # The list of delivered files is one row per file, small however many rows they hold.
     files = sorted(r[0] for r in raw.flight_records.select("file_name").distinct().collect())
     todo = [f for f in files if f not in done]
-    budget = len(todo) if max_files is None else max_files
-    for name in todo[:budget]:
-        append_flight_file(spark, raw, location, name)
-        spark.createDataFrame([(name,)], "file_name string").write.mode("append").parquet(_progress_path(location))
-    if len(todo) > budget:
-        return read_table(spark, _progress_path(location)).select("file_name").distinct()
-    if not _cases_done(spark, location):
+    budget = todo if max_files is None else todo[:max_files]
+    for i in range(0, len(budget), group):
+        names = budget[i : i + group]
+        records = raw.flight_records.where(F.col("file_name").isin(names))
+        change = Change(spark, location)
+        load_files(change, records, names)
+        change.add("loaded_file", spark.createDataFrame([(n,) for n in names], "file_name string"))
+        change.publish()
+    if len(todo) > len(budget):
+        return read_table(spark, warehouse.table_path(location, "loaded_file"))
+    if "case_record" not in Tables(spark, location):
         warehouse.load_county_dim(spark, raw, location)
         warehouse.load_case_records(spark, raw, location)
-        spark.createDataFrame([("cases",)], "step string").write.mode("append").parquet(
-            os.path.join(location, "_progress", "steps")
-        )
-    _merge_quarantine(spark, location)
     return warehouse.table_counts(spark, location)
-
-
-def _cases_done(spark: SparkSession, location: str) -> bool:
-    steps = existing_table(spark, os.path.join(location, "_progress", "steps"))
-    return steps is not None and steps.where(F.col("step") == "cases").limit(1).count() > 0
-
-
-def _merge_quarantine(spark: SparkSession, location: str) -> None:
-    """Publish the per-file flight quarantine as the warehouse's flight quarantine table."""
-    per_file = existing_table(spark, warehouse.quarantine_path(location, "flight_records_by_batch"))
-    if per_file is not None:
-        replace_table(per_file.drop(LOAD_BATCH), warehouse.quarantine_path(location, "flight_records"))

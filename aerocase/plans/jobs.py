@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from aerocase.plans import analyses, incremental, load, network, outlook, quality, reports, standin, warehouse
+from aerocase.plans import analyses, consolidate, incremental, load, network, outlook, quality, refresh, reports, standin, warehouse
 from aerocase.session import work_location
 from aerocase.sources.raw import RawInputs, read_raw_folder
 from aerocase.sources.schemas import CASE_RECORD_COLUMNS, FLIGHT_COLUMNS
 from aerocase.sources.sinks import read_table, replace_table
+from aerocase.sources.versions import Change
 
 _IMPORTED: dict[tuple, str] = {}
 _LOCK = threading.Lock()
@@ -228,6 +229,30 @@ def import_all_strict(spark: SparkSession, raw_dir: str, location: str | None =
     return warehouse.import_all(spark, read_raw_folder(spark, raw_dir), location or _fresh(spark, "import-strict"), strict=True)
 
 
+def refresh_warehouse(spark: SparkSession, raw_dir: str, location: str | None = None) -> DataFrame:
+    """Bring a lasting warehouse up to date with new, corrected and withdrawn deliveries; one row per delivery."""
+    return refresh.refresh_warehouse(spark, read_raw_folder(spark, raw_dir), location or _fresh(spark, "refreshed"))
+
+
+def restore_warehouse(spark: SparkSession, raw_dir: str, location: str | None = None, version: int | None = None) -> DataFrame:
+    """Grow a warehouse by one delivery after the other, then go back to an earlier version."""
+    return refresh.grow_by_delivery(spark, read_raw_folder(spark, raw_dir), location or _fresh(spark, "versions"), version)
+
+
+def consolidate_flights(spark: SparkSession, raw_dir: str, location: str | None = None) -> DataFrame:
+    """Write a table with one row per actual flight, free of repeated deliveries and reused airline codes."""
+    path = warehouse.table_path(location or _fresh(spark, "consolidated"), "consolidated_flight")
+    dims = warehouse.read_dimensions(spark, imported_location(spark, raw_dir))
+    replace_table(consolidate.consolidate_flights(read_raw_folder(spark, raw_dir).flight_records, dims), path, ["month"])
+    return read_table(spark, path)
+
+
+def flight_records_partitioned(spark: SparkSession, raw_dir: str, location: str | None = None) -> DataFrame:
+    """Write the raw flights as separate deliveries, one per monthly file, and read them back."""
+    path = warehouse.table_path(location or _fresh(spark, "deliveries"), "flight_records")
+    return consolidate.write_deliveries(read_raw_folder(spark, raw_dir).flight_records, path)
+
+
 def restart_interrupted_import(spark: SparkSession, raw_dir: str, stop_after: int = 5) -> DataFrame:
     """Run the resumable import, stop it after ``stop_after`` files, restart it to completion."""
     location = _fresh(spark, "resumable")
@@ -272,32 +297,30 @@ def extend_county_dim(spark: SparkSession, raw_dir: str, cutoff: str | None = No
 
 
 def append_case_batch(spark: SparkSession, raw_dir: str, cutoff: str | None = None) -> DataFrame:
-    """Load reports dated before ``cutoff``, then append the rest as a new batch (twice, to show reruns replace)."""
+    """Load reports dated before ``cutoff``, then append the rest as a new batch."""
     raw = read_raw_folder(spark, raw_dir)
     cutoff = cutoff or _latest_month_start(raw.county_reports)
     before = raw.county_reports.where(F.col("date") < F.lit(cutoff))
     after = raw.county_reports.where(~(F.col("date") < F.lit(cutoff)))
     location = _fresh(spark, "case-batches")
     warehouse.load_lookup_dims(spark, raw, location)
-    incremental.append_case_batch(spark, location, before, "initial").collect()
-    incremental.append_case_batch(spark, location, after, f"from-{cutoff}").collect()
+    incremental.append_case_batch(spark, location, before, "initial")
     return incremental.append_case_batch(spark, location, after, f"from-{cutoff}")
 
 
 def append_flight_month(spark: SparkSession, raw_dir: str, file_name: str | None = None) -> DataFrame:
-    """Load every other delivered file, then append ``file_name`` (twice, to show reruns replace).
+    """Load every other delivered file, then append ``file_name``.
 
     Without a file name, the last delivered file in name order is appended.
     """
     raw = read_raw_folder(spark, raw_dir)
-    if file_name is None:
-        file_name = raw.flight_records.agg(F.max("file_name")).first()[0]
+    files = sorted(r[0] for r in raw.flight_records.select("file_name").distinct().collect())
+    file_name = file_name or files[-1]
     location = _fresh(spark, "flight-append")
-    dims = warehouse.load_lookup_dims(spark, raw, location)
-    others = raw.flight_records.where(F.col("file_name") != F.lit(file_name))
-    flights = load.build_flights(others, dims)
-    replace_table(warehouse.flights_for_storage(flights, F.col("file_name")), warehouse.table_path(location, "flight"), warehouse.FACT_PARTITIONS)
-    incremental.append_flight_file(spark, raw, location, file_name).collect()
+    warehouse.load_lookup_dims(spark, raw, location)
+    change = Change(spark, location)
+    incremental.load_files(change, raw.flight_records.where(F.col("file_name") != F.lit(file_name)), files)
+    change.publish()
     return incremental.append_flight_file(spark, raw, location, file_name).select(*FLIGHT_COLUMNS)
 
 
@@ -306,12 +329,12 @@ def append_flight_month(spark: SparkSession, raw_dir: str, file_name: str | None
 
 def quarantine_flight_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Raw flight rows failing validation, with the first failing column."""
-    return read_table(spark, warehouse.quarantine_path(imported_location(spark, raw_dir), "flight_records"))
+    return warehouse.read_quarantine(spark, imported_location(spark, raw_dir), "flight_records")
 
 
 def quarantine_case_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Raw case rows failing validation, with the first failing column."""
-    return read_table(spark, warehouse.quarantine_path(imported_location(spark, raw_dir), "county_reports"))
+    return warehouse.read_quarantine(spark, imported_location(spark, raw_dir), "county_reports")
 
 
 def audit_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:

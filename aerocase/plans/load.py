@@ -78,7 +78,7 @@ def lookup_dims_union(dims: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _canonical_names(names: DataFrame) -> DataFrame:
+def canonical_names(names: DataFrame) -> DataFrame:
     """(name) -> one row per name group under the matching collation.
 
     Each group keeps its spelling that sorts first in code-point order. Exact
@@ -99,7 +99,7 @@ def build_county_dim(county_reports: DataFrame) -> DataFrame:
 
     Ids run from 1 in code-point order of the kept spellings.
     """
-    canon = _canonical_names(county_names(county_reports))
+    canon = canonical_names(county_names(county_reports))
     return number_rows(canon, [F.col("name")], "county_id").select("county_id", "name")
 
 
@@ -109,7 +109,7 @@ def new_counties(existing: DataFrame | None, county_reports: DataFrame) -> DataF
     Each name is added once with its first spelling in code-point order,
     numbered from the existing maximum id plus 1 in that order.
     """
-    canon = _canonical_names(county_names(county_reports))
+    canon = canonical_names(county_names(county_reports))
     if existing is None:
         return number_rows(canon, [F.col("name")], "county_id").select("county_id", "name")
     known = existing.select(match_key(F.col("name")).alias("_key"))

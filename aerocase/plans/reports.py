@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aerocase.plans import analyses
 from aerocase.plans.warehouse import Warehouse
-from aerocase.sources.sinks import export_csv
+from aerocase.sources.sinks import export_csv, in_one_file
 
 # Header line of each exported report, as the analysis script's result files name them.
 REPORT_HEADERS = {
@@ -59,7 +59,7 @@ def run_analyses(spark: SparkSession, wh: Warehouse, folder: str) -> DataFrame:
     for name in NINE_ANALYSES:
         result = getattr(analyses, name)(wh)
         path = os.path.join(folder, name)
-        result.coalesce(1).write.mode("overwrite").parquet(path)
+        in_one_file(result).write.mode("overwrite").parquet(path)
         counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("analysis"), "rows"))
     out = counts[0]
     for c in counts[1:]:

@@ -1,15 +1,14 @@
 """The warehouse: six stored tables and the import that builds them.
 
-Layout under one location::
+Tables under one location, each changed at once for its readers::
 
-    airline/ airport/ state/ county/              dimensions, unpartitioned
-    flight/load_batch=B/month=M/                  flight fact
-    case_record/load_batch=B/month=M/             cumulative case fact
-    quarantine/flight_records/ quarantine/county_reports/
+    airline, airport, state, county                           dimensions
+    flight, case_record                                       facts
+    quarantine_flight_records, quarantine_county_reports      invalid raw rows
 
-Facts are partitioned by month, so a filter on ``month`` prunes directories,
-and then by ``load_batch``, the unit one load writes: a rerun of a load
-replaces exactly its own partitions and leaves other loads' rows alone.
+Facts lie in folders by month, so a filter on ``month`` prunes them, and by
+``load_batch``, the unit one load writes: a rerun of a load replaces exactly its
+own rows and leaves those of other loads alone.
 Dimensions are written before facts, so ids are fixed before facts use them.
 """
 
@@ -25,9 +24,12 @@ from aerocase.plans import load
 from aerocase.session import checkpoint_root
 from aerocase.sources.raw import RawInputs
 from aerocase.sources.schemas import CASE_RECORD_COLUMNS, DECLARED_COLUMNS, DIMENSION_SCHEMAS, FLIGHT_COLUMNS, LOAD_BATCH, WAREHOUSE_TABLES
-from aerocase.sources.sinks import FACT_SCHEMAS, existing_table, read_table, replace_table
+from aerocase.sources.sinks import FACT_SCHEMAS, append_table, existing_table, read_table, replace_table
+from aerocase.sources.versions import Change, Tables
 
 FACT_PARTITIONS = [LOAD_BATCH, "month"]
+# Load batch of case reports that were loaded all together.
+ALL_REPORTS = "full"
 
 
 @dataclass
@@ -58,22 +60,23 @@ def table_path(location: str, name: str) -> str:
 
 
 def quarantine_path(location: str, source: str) -> str:
-    return os.path.join(location, "quarantine", source)
+    return os.path.join(location, f"quarantine_{source}")
 
 
 def open_warehouse(spark: SparkSession, location: str) -> Warehouse:
     """The stored warehouse at ``location``."""
-    t = {name: read_table(spark, table_path(location, name)) for name in WAREHOUSE_TABLES}
-    return Warehouse(**t)
+    tables = Tables(spark, location)
+    return Warehouse(**{name: tables.read(name) for name in WAREHOUSE_TABLES})
 
 
-def write_dimensions(dims: dict[str, DataFrame], location: str) -> None:
-    for dim, df in dims.items():
-        replace_table(df, table_path(location, dim))
+def read_dimensions(spark: SparkSession, location: str, names=("airline", "airport", "state")) -> dict[str, DataFrame]:
+    tables = Tables(spark, location)
+    return {n: tables.read(n) for n in names}
 
 
-def read_dimensions(spark: SparkSession, location: str, names=("airline", "airport", "state")) -> dict[str, DataFrame]:
-    return {n: read_table(spark, table_path(location, n)) for n in names}
+def read_quarantine(spark: SparkSession, location: str, source: str) -> DataFrame:
+    """Raw rows that a load set aside, with the column that fails."""
+    return read_table(spark, quarantine_path(location, source)).drop(LOAD_BATCH)
 
 
 def flights_for_storage(flights: DataFrame, batch: F.Column | str) -> DataFrame:
@@ -86,10 +89,36 @@ def cases_for_storage(cases: DataFrame, batch: str) -> DataFrame:
     return cases.select(*CASE_RECORD_COLUMNS, F.lit(batch).alias(LOAD_BATCH))
 
 
+def write_lookup_dims(change: Change, raw: RawInputs) -> None:
+    """Lookups as dimensions, their ids in file order."""
+    for dim, rows in load.build_lookup_dims(raw).items():
+        change.replace(dim, rows)
+
+
+def write_flights(change: Change, raw: RawInputs, rules: load.FlightRules = load.FlightRules()) -> None:
+    """All flights, and the rows that are none, in place of those stored.
+
+    Each delivered file is its own load batch, so the table can later be extended
+    or repaired one file at a time. With strict rules an unknown code raises.
+    """
+    flights = load.build_flights(raw.flight_records, {d: change.read(d) for d in load.DIMENSIONS}, rules)
+    change.replace("quarantine_flight_records", load.quarantine_flights(raw.flight_records).withColumn(LOAD_BATCH, F.col("file_name")), [LOAD_BATCH])
+    change.replace("flight", flights_for_storage(flights, F.col("file_name")), FACT_PARTITIONS)
+
+
+def write_case_records(change: Change, county_reports: DataFrame, strict: bool = False) -> None:
+    """All case records, and the rows that are none, in place of those stored; their counties must be there."""
+    cases = load.build_case_records(county_reports, change.read("state"), change.read("county"), strict=strict)
+    change.replace("quarantine_county_reports", load.quarantine_cases(county_reports).withColumn(LOAD_BATCH, F.lit(ALL_REPORTS)), [LOAD_BATCH])
+    change.replace("case_record", cases_for_storage(cases, ALL_REPORTS), FACT_PARTITIONS)
+
+
 def load_lookup_dims(spark: SparkSession, raw: RawInputs, location: str) -> dict[str, DataFrame]:
     """Write the airline, airport and state dimensions and return the stored tables."""
-    write_dimensions(load.build_lookup_dims(raw), location)
-    return read_dimensions(spark, location)
+    change = Change(spark, location)
+    write_lookup_dims(change, raw)
+    change.publish()
+    return {d: change.read(d) for d in load.DIMENSIONS}
 
 
 def load_flights(
@@ -98,17 +127,11 @@ def load_flights(
     location: str,
     rules: load.FlightRules = load.FlightRules(),
 ) -> DataFrame:
-    """Quarantine invalid flight rows, then write the flight fact table.
-
-    Each delivered file is its own load batch, so the stored table can later be
-    extended or repaired one file at a time. With strict rules an unknown code
-    raises before anything is written.
-    """
-    dims = read_dimensions(spark, location)
-    flights = load.build_flights(raw.flight_records, dims, rules)
-    replace_table(load.quarantine_flights(raw.flight_records), quarantine_path(location, "flight_records"))
-    replace_table(flights_for_storage(flights, F.col("file_name")), table_path(location, "flight"), FACT_PARTITIONS)
-    return read_table(spark, table_path(location, "flight"))
+    """Write the flight fact table and its quarantine, and return the stored flights."""
+    change = Change(spark, location)
+    write_flights(change, raw, rules)
+    change.publish()
+    return change.read("flight")
 
 
 def load_county_dim(spark: SparkSession, raw: RawInputs, location: str) -> DataFrame:
@@ -127,25 +150,27 @@ def add_counties(spark: SparkSession, location: str, county_reports: DataFrame)
     checkpoint_root(spark)
     added = load.new_counties(known, county_reports).checkpoint(eager=True)
     if known is None or not added.isEmpty():
-        added.write.mode("append").parquet(path)
+        append_table(added, path)
     return read_table(spark, path)
 
 
+def _known_states_only(change: Change, raw: RawInputs) -> None:
+    load._fail_on_unknown(load.unknown_case_states(load.valid_county_reports(raw.county_reports), change.read("state")), "name")
+
+
 def load_case_records(spark: SparkSession, raw: RawInputs, location: str, strict: bool = False) -> DataFrame:
-    """Quarantine invalid case rows, then write the case record table.
+    """Write the case record table.
 
     Strict: an unknown state raises before anything is written, and the county
     table is extended with names first seen among the valid rows.
     """
-    state = read_table(spark, table_path(location, "state"))
     if strict:
-        load._fail_on_unknown(load.unknown_case_states(load.valid_county_reports(raw.county_reports), state), "name")
+        _known_states_only(Change(spark, location), raw)
         add_counties(spark, location, load.valid_county_reports(raw.county_reports))
-    county = read_table(spark, table_path(location, "county"))
-    cases = load.build_case_records(raw.county_reports, state, county, strict=strict)
-    replace_table(load.quarantine_cases(raw.county_reports), quarantine_path(location, "county_reports"))
-    replace_table(cases_for_storage(cases, "full"), table_path(location, "case_record"), FACT_PARTITIONS)
-    return read_table(spark, table_path(location, "case_record"))
+    change = Change(spark, location)
+    write_case_records(change, raw.county_reports, strict)
+    change.publish()
+    return change.read("case_record")
 
 
 def create_warehouse(spark: SparkSession, raw: RawInputs, location: str) -> DataFrame:
@@ -155,13 +180,16 @@ def create_warehouse(spark: SparkSession, raw: RawInputs, location: str) -> Data
     data_type, nullable and the table's rows. Raises FileExistsError, changing
     nothing, if ``location`` already holds one of the tables.
     """
-    held = [n for n in WAREHOUSE_TABLES if existing_table(spark, table_path(location, n)) is not None]
+    tables = Tables(spark, location)
+    held = [n for n in WAREHOUSE_TABLES if n in tables]
     if held:
         raise FileExistsError(f"{location} already holds {', '.join(held)}")
-    write_dimensions(load.build_lookup_dims(raw), location)
-    replace_table(spark.createDataFrame([], DIMENSION_SCHEMAS["county"]), table_path(location, "county"))
+    change = Change(spark, location)
+    write_lookup_dims(change, raw)
+    change.replace("county", spark.createDataFrame([], DIMENSION_SCHEMAS["county"]))
     for fact, schema in FACT_SCHEMAS.items():
-        replace_table(spark.createDataFrame([], schema), table_path(location, fact), FACT_PARTITIONS)
+        change.replace(fact, spark.createDataFrame([], schema), FACT_PARTITIONS)
+    change.publish()
     schemas = {**DIMENSION_SCHEMAS, **FACT_SCHEMAS}
     columns = [
         (table, i, c, schemas[table][c].dataType.simpleString(), schemas[table][c].nullable)
@@ -174,30 +202,25 @@ def create_warehouse(spark: SparkSession, raw: RawInputs, location: str) -> Data
 
 def table_counts(spark: SparkSession, location: str) -> DataFrame:
     """(table_name, rows) for the six stored tables."""
-    wh = open_warehouse(spark, location)
-    parts = [wh.table(n).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("table_name"), "rows") for n in WAREHOUSE_TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    tables = Tables(spark, location)
+    return spark.createDataFrame([(n, tables.rows(n)) for n in WAREHOUSE_TABLES], "table_name string, rows bigint")
 
 
 def import_all(spark: SparkSession, raw: RawInputs, location: str, strict: bool = False) -> DataFrame:
     """Build the whole warehouse (lookups, flights, counties, cases) and count its tables.
 
-    Every table is replaced, so a rerun gives the same counts. Strict runs the
-    row-by-row rules: blank measures stay NULL, one id per code, counties
-    created on first sight, and the first unknown code or state name fails the
-    import; dimensions written before the failure stay, no fact table is left
-    partly written.
+    Every table is replaced, so a rerun gives the same counts. Readers have the
+    earlier warehouse until all is written, and keep it if the import fails.
+    Strict runs the row-by-row rules: blank measures stay NULL, one id per code,
+    counties only from valid rows, and the first unknown code or state name
+    fails the import.
     """
-    load_lookup_dims(spark, raw, location)
-    load_flights(spark, raw, location, load.STRICT_FLIGHT_RULES if strict else load.FlightRules())
+    change = Change(spark, location)
+    write_lookup_dims(change, raw)
+    write_flights(change, raw, load.STRICT_FLIGHT_RULES if strict else load.FlightRules())
     if strict:
-        replace_table(
-            spark.createDataFrame([], "county_id int, name string"), table_path(location, "county")
-        )
-    else:
-        load_county_dim(spark, raw, location)
-    load_case_records(spark, raw, location, strict=strict)
+        _known_states_only(change, raw)
+    change.replace("county", load.build_county_dim(load.valid_county_reports(raw.county_reports) if strict else raw.county_reports))
+    write_case_records(change, raw.county_reports, strict)
+    change.publish()
     return table_counts(spark, location)

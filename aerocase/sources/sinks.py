@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,47 +10,42 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerocase.sources.schemas import CASE_RECORD_SCHEMA, FLIGHT_SCHEMA, LOAD_BATCH
+from aerocase.sources.versions import Change, Tables
 
 # Fact tables as stored, with the column that names the load of each row.
 FACT_SCHEMAS = {name: T.StructType([*schema.fields, T.StructField(LOAD_BATCH, T.StringType())]) for name, schema in (("flight", FLIGHT_SCHEMA), ("case_record", CASE_RECORD_SCHEMA))}
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    """Write a table as Parquet.
-
-    With partition columns and mode 'overwrite', only the partitions present in
-    ``df`` are replaced (dynamic partition overwrite), so one load can replace
-    its own rows without touching rows other loads wrote.
-    """
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a table replacing everything stored at ``path``."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    """Write a table; readers have all that was stored at ``path`` until they have all of ``df``."""
+    location, table = os.path.split(path)
+    change = Change(df.sparkSession, location)
+    change.replace(table, df, partition_by)
+    change.publish()
 
 
 def replace_batch(df: DataFrame, path: str, batch: str, partition_by: list[str] | None = None) -> None:
     """Write the rows of one load, replacing all that the same load wrote to the table before."""
-    folder = f"{LOAD_BATCH}={quote(batch, safe=' .-_')}"
-    replace_table(df.drop(LOAD_BATCH), f"{path}/{folder}", partition_by)
+    location, table = os.path.split(path)
+    change = Change(df.sparkSession, location)
+    change.drop(table, [batch])
+    change.add(table, df.withColumn(LOAD_BATCH, F.lit(batch)), [LOAD_BATCH, *(partition_by or [])])
+    change.publish()
+
+
+def append_table(df: DataFrame, path: str) -> None:
+    """Add rows to a table, or start it with them."""
+    location, table = os.path.split(path)
+    change = Change(df.sparkSession, location)
+    change.add(table, df)
+    change.publish()
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A stored table; a fact table without any rows has its declared columns."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as e:
-        schema = FACT_SCHEMAS.get(os.path.basename(path.rstrip("/")))
-        if e.getCondition() != "UNABLE_TO_INFER_SCHEMA" or schema is None:
-            raise
-        return spark.createDataFrame([], schema)
+    """A stored table, or Parquet files that other writers left at ``path``."""
+    location, table = os.path.split(path.rstrip("/"))
+    tables = Tables(spark, location)
+    return tables.read(table) if table in tables else spark.read.parquet(path)
 
 
 def existing_table(spark: SparkSession, path: str) -> DataFrame | None:
@@ -64,6 +58,12 @@ def existing_table(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def in_one_file(df: DataFrame) -> DataFrame:
+    """A sorted, small result in one partition, in its order whichever task finishes first."""
+    place = df.withColumn("_place", F.monotonically_increasing_id())
+    return place.repartition(1).sortWithinPartitions("_place").drop("_place")
+
+
 def export_csv(df: DataFrame, path: str, header: list[str] | None = None) -> None:
     """Write a small, ordered report as one CSV file with a header line.
 
@@ -73,7 +73,7 @@ def export_csv(df: DataFrame, path: str, header: list[str] | None = None) -> Non
     if header is not None:
         df = df.toDF(*header)
     (
-        df.coalesce(1)
+        in_one_file(df)
         .write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
@@ -102,12 +102,3 @@ def write_jdbc(
     options = {"batchsize": str(batch_size)}
     options.update(properties or {})
     df.write.mode(mode).options(**options).jdbc(url, table)
-
-
-def first_csv_part(spark: SparkSession, folder: str) -> str:
-    """Path of the single CSV part file written by :func:`export_csv`."""
-    files = spark.read.text(folder).select(F.col("_metadata.file_path")).distinct().collect()
-    paths = sorted(r[0] for r in files)
-    if len(paths) != 1:
-        raise ValueError(f"expected one CSV file under {folder}, found {len(paths)}")
-    return paths[0]
