@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aerocase.sources.schemas import (
     COUNTY_REPORT_COLUMNS,
@@ -29,9 +30,9 @@ POSITION_FILE = "_file"
 POSITION_ROW = "_row"
 
 
-def _csv_reader(reader, schema):
+def _csv_reader(reader, schema, line_breaks: bool = False):
     # escape='"' reads doubled quotes; lineSep stays unset so LF and CRLF both work.
-    return reader.schema(schema).option("header", True).option("escape", '"').option("mode", "FAILFAST")
+    return reader.schema(schema).option("header", True).option("escape", '"').option("mode", "FAILFAST").option("multiLine", line_breaks)
 
 
 def read_lookup(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -59,16 +60,24 @@ def read_lookup(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFra
     raise ValueError(f"unknown lookup format {fmt!r}")
 
 
-def csv_flight_records(reader, path: str | list[str]) -> DataFrame:
-    """Flight CSV files as raw rows, by a batch or stream reader; rows get their file's name."""
-    df = _csv_reader(reader, FLIGHT_CSV_SCHEMA).csv(path)
+def csv_flight_records(reader, path: str | list[str], line_breaks: bool = False, folders: bool = False) -> DataFrame:
+    """Flight CSV files as raw rows, by a batch or stream reader; rows get their file's name.
+
+    With ``line_breaks``, quoted fields may hold some, and one task reads each file
+    whole. With ``folders``, a delivery is the files in a folder ``file_name=<name>``.
+    """
+    columns = [F.col(c) for c in FLIGHT_RECORD_COLUMNS[:-1]]
+    if folders:
+        schema = StructType(FLIGHT_CSV_SCHEMA.fields + FLIGHT_RECORD_SCHEMA.fields[-1:])
+        return _csv_reader(reader, schema, line_breaks).csv(path).select(*columns, "file_name")
+    df = _csv_reader(reader, FLIGHT_CSV_SCHEMA, line_breaks).csv(path)
     base = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
-    return df.select(*[F.col(c) for c in FLIGHT_RECORD_COLUMNS[:-1]], base.alias("file_name"))
+    return df.select(*columns, base.alias("file_name"))
 
 
-def csv_county_reports(reader, path: str | list[str]) -> DataFrame:
+def csv_county_reports(reader, path: str | list[str], line_breaks: bool = False) -> DataFrame:
     """Case report CSV files as raw rows, by a batch or stream reader."""
-    return _csv_reader(reader, COUNTY_REPORT_SCHEMA).csv(path).select(*COUNTY_REPORT_COLUMNS)
+    return _csv_reader(reader, COUNTY_REPORT_SCHEMA, line_breaks).csv(path).select(*COUNTY_REPORT_COLUMNS)
 
 
 def read_flight_records(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:

@@ -8,6 +8,9 @@ its own rows, and streams never touch rows of batch loads or of each other.
 Progress lives in the checkpoint folder, which a restart resumes from.
 
 Ids continue above the largest one that other loads hold in the table.
+
+Facts, quarantine and a tally of the rows show at once, so the tallies of a
+delivery always add up, however often a stream was stopped.
 """
 
 from __future__ import annotations
@@ -18,11 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aerocase.functions.columns import match_key
+from aerocase.operators.joins import sized_broadcast
 from aerocase.plans import load, warehouse
 from aerocase.plans.incremental import next_id
 from aerocase.sources.raw import csv_county_reports, csv_flight_records
 from aerocase.sources.schemas import COUNTY_REPORT_SCHEMA, FLIGHT_RECORD_SCHEMA, LOAD_BATCH
-from aerocase.sources.sinks import read_table, replace_batch
+from aerocase.sources.sinks import read_table
+from aerocase.sources.versions import Change
+
+# Rows of each delivery by what became of them.
+TALLY = "delivery_tally"
 
 
 def batch_label(checkpoint: str, batch_id: int) -> str:
@@ -36,15 +45,63 @@ def _file_stream(spark: SparkSession, max_files_per_trigger: int | None):
 
 
 def read_flight_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
-    """Flight files arriving under ``source`` as Parquet or, with ``fmt='csv'``, as the delivered CSV files."""
+    """Flight files arriving under ``source`` as Parquet or, with ``fmt='csv'``, as the delivered CSV files.
+
+    ``fmt='csv_folders'`` takes each delivery as a folder ``file_name=<name>`` of CSV files.
+    """
     reader = _file_stream(spark, max_files_per_trigger)
-    return csv_flight_records(reader, source) if fmt == "csv" else reader.schema(FLIGHT_RECORD_SCHEMA).parquet(source)
+    if fmt.startswith("csv"):
+        return csv_flight_records(reader, source, line_breaks=True, folders=fmt == "csv_folders")
+    return reader.schema(FLIGHT_RECORD_SCHEMA).parquet(source)
 
 
 def read_case_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
     """Case report files arriving under ``source``, as Parquet or CSV."""
     reader = _file_stream(spark, max_files_per_trigger)
-    return csv_county_reports(reader, source) if fmt == "csv" else reader.schema(COUNTY_REPORT_SCHEMA).parquet(source)
+    return csv_county_reports(reader, source, line_breaks=True) if fmt == "csv" else reader.schema(COUNTY_REPORT_SCHEMA).parquet(source)
+
+
+def _publish(spark: SparkSession, location: str, label: str, fact: str, facts: DataFrame, quarantine: str, invalid: DataFrame, tally: DataFrame) -> None:
+    """Show what a micro-batch gives in place of what an earlier attempt at it gave."""
+    change = Change(spark, location)
+    for table, rows, partitions in ((fact, facts, warehouse.FACT_PARTITIONS), (quarantine, invalid, [LOAD_BATCH]), (TALLY, tally, [LOAD_BATCH])):
+        change.drop(table, [label])
+        change.add(table, rows.withColumn(LOAD_BATCH, F.lit(label)), partitions)
+    change.publish()
+
+
+def tally_flights(batch: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Per delivered file: its rows, those invalid, those valid whose codes lead to no flight, and the flights."""
+    valid = load.valid_flight_records(batch)
+    matches = load.role_mapping(load.role_values(valid), dims, load.FlightRules()).groupBy("role", "value").agg(F.count(F.lit(1)).alias("n"))
+    matches = sized_broadcast(matches.checkpoint(eager=True))
+    flights = F.lit(1).cast("long")
+    for role, raw, _, _ in load.FLIGHT_ROLES:
+        mine = matches.where(F.col("role") == role).select(F.col("value").alias(raw), F.col("n").alias(f"n_{role}"))
+        valid = valid.join(mine, raw, "left")
+        flights = flights * F.coalesce(f"n_{role}", F.lit(0))
+    found = valid.groupBy("file_name").agg(F.count(F.lit(1)).alias("valid"), F.count_if(flights == 0).alias("unmatched"), F.sum(flights).alias("records"))
+    rows = batch.groupBy(F.col("file_name").alias("_file")).agg(F.count(F.lit(1)).alias("rows"))
+    known = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    tally = rows.join(found, F.col("_file").eqNullSafe(F.col("file_name")), "left")
+    return tally.select(F.lit("flight_records").alias("source"), F.col("_file").alias("file_name"), "rows", (F.col("rows") - known("valid")).alias("invalid"), known("unmatched").alias("unmatched"), known("records").alias("records"))
+
+
+def tally_cases(batch: DataFrame, state: DataFrame) -> DataFrame:
+    """The same for case reports, which are one delivery."""
+    failed = load.case_failure_reason().isNotNull()
+    names = batch.groupBy("state").agg(F.count(F.lit(1)).alias("rows"), F.count_if(failed).alias("invalid"))
+    states = state.groupBy(match_key("name").alias("_key")).agg(F.count(F.lit(1)).alias("n"))
+    each = names.withColumn("_key", match_key("state")).join(sized_broadcast(states), "_key", "left")
+    valid, n = F.col("rows") - F.col("invalid"), F.coalesce("n", F.lit(0))
+    sums = [F.sum("rows").alias("rows"), F.sum("invalid").alias("invalid"), F.sum(F.when(n == 0, valid).otherwise(0)).alias("unmatched"), F.sum(valid * n).alias("records")]
+    return each.agg(*[F.coalesce(c, F.lit(0)).cast("long").alias(a) for c, a in zip(sums, ("rows", "invalid", "unmatched", "records"), strict=True)]).select(F.lit("county_reports").alias("source"), F.lit("").alias("file_name"), "*")
+
+
+def delivery_tallies(spark: SparkSession, location: str) -> DataFrame:
+    """What became of each delivery that streams have brought: source, file_name, rows, invalid, unmatched, records."""
+    tallies = read_table(spark, warehouse.table_path(location, TALLY)).groupBy("source", "file_name")
+    return tallies.agg(*[F.sum(c).alias(c) for c in ("rows", "invalid", "unmatched", "records")])
 
 
 def start_flight_import(
@@ -62,14 +119,12 @@ def start_flight_import(
     the flight quarantine as a side output of each batch.
     """
     dims = warehouse.read_dimensions(spark, location)
-    flight_path = warehouse.table_path(location, "flight")
-    quarantine_path = warehouse.quarantine_path(location, "flight_records")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(checkpoint, batch_id)
-        flights = load.build_flights(batch, dims, id_offset=next_id(spark, flight_path, "flight_id", label))
-        replace_batch(load.quarantine_flights(batch), quarantine_path, label)
-        replace_batch(warehouse.flights_for_storage(flights, label), flight_path, label, ["month"])
+        offset = next_id(spark, warehouse.table_path(location, "flight"), "flight_id", label)
+        flights = warehouse.flights_for_storage(load.build_flights(batch, dims, id_offset=offset), label)
+        _publish(spark, location, label, "flight", flights, "quarantine_flight_records", load.quarantine_flights(batch), tally_flights(batch, dims))
 
     writer = read_flight_stream(spark, source, max_files_per_trigger, fmt).writeStream.foreachBatch(write_batch)
     writer = writer.option("checkpointLocation", checkpoint)
@@ -93,15 +148,13 @@ def start_case_import(
     resolves its rows.
     """
     state = read_table(spark, warehouse.table_path(location, "state"))
-    case_path = warehouse.table_path(location, "case_record")
-    quarantine_path = warehouse.quarantine_path(location, "county_reports")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         label = batch_label(checkpoint, batch_id)
         county = warehouse.add_counties(spark, location, load.valid_county_reports(batch))
-        cases = load.build_case_records(batch, state, county, id_offset=next_id(spark, case_path, "record_id", label))
-        replace_batch(load.quarantine_cases(batch), quarantine_path, label)
-        replace_batch(warehouse.cases_for_storage(cases, label), case_path, label, ["month"])
+        offset = next_id(spark, warehouse.table_path(location, "case_record"), "record_id", label)
+        cases = warehouse.cases_for_storage(load.build_case_records(batch, state, county, id_offset=offset), label)
+        _publish(spark, location, label, "case_record", cases, "quarantine_county_reports", load.quarantine_cases(batch), tally_cases(batch, state))
 
     writer = read_case_stream(spark, source, max_files_per_trigger, fmt).writeStream.foreachBatch(write_batch)
     writer = writer.option("checkpointLocation", checkpoint)
