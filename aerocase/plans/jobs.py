@@ -234,6 +234,11 @@ def refresh_warehouse(spark: SparkSession, raw_dir: str, location: str | None =
     return refresh.refresh_warehouse(spark, read_raw_folder(spark, raw_dir), location or _fresh(spark, "refreshed"))
 
 
+def refresh_reports(spark: SparkSession, raw_dir: str, location: str | None = None) -> DataFrame:
+    """Bring four stored state-day reports up to date, and list every figure that changed."""
+    return refresh.refresh_reports(spark, read_raw_folder(spark, raw_dir), location or _fresh(spark, "state-day-reports"))
+
+
 def restore_warehouse(spark: SparkSession, raw_dir: str, location: str | None = None, version: int | None = None) -> DataFrame:
     """Grow a warehouse by one delivery after the other, then go back to an earlier version."""
     return refresh.grow_by_delivery(spark, read_raw_folder(spark, raw_dir), location or _fresh(spark, "versions"), version)

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from aerocase.functions.columns import match_key
 from aerocase.operators.joins import sized_broadcast
 from aerocase.operators.keys import number_rows
+from aerocase.operators.series import daily_delta
 from aerocase.plans import load, warehouse
 from aerocase.plans.incremental import load_files
 from aerocase.sources.raw import LOOKUP_TABLES, POSITION_ROW, RawInputs
-from aerocase.sources.schemas import COUNTY_REPORT_COLUMNS, FLIGHT_RECORD_COLUMNS
-from aerocase.sources.sinks import FACT_SCHEMAS
-from aerocase.sources.versions import Change
+from aerocase.sources.schemas import COUNTY_REPORT_COLUMNS, FLIGHT_RECORD_COLUMNS, LOAD_BATCH
+from aerocase.sources.sinks import FACT_SCHEMAS, in_one_file
+from aerocase.sources.versions import Change, Tables
 
 DELIVERY = "source string, file_name string, fingerprint string"
 
@@ -98,6 +99,71 @@ def refresh_warehouse(spark: SparkSession, raw: RawInputs, location: str) -> Dat
     return spark.createDataFrame([(*k, a, records(*k)) for k, a in action.items()], "source string, file_name string, action string, records bigint")
 
 
+FIGURES = ("cases", "new_cases", "flights")
+
+
+def _write_reports(change: Change) -> None:
+    """The four state-day reports from the stored sums, and the figures that they give, one in each row."""
+    state = sized_broadcast(change.read("state").select("state_id", "code", "name"))
+    flights = change.read("flight_sum").groupBy("date", "state_id").agg(F.sum("flights").alias("flights"))
+    cases = daily_delta(change.read("case_sum"), ["state_id"], "date", "cases", "new_cases")
+    both = flights.join(cases, ["date", "state_id"], "full").join(state, "state_id").orderBy("date", "state_id")
+    change.replace("state_day", both.select("date", "state_id", "code", "name", "cases", "new_cases", "flights"))
+    days = in_one_file(change.read("state_day").orderBy("date", "state_id"))
+    change.replace("cumulative_cases_by_state", days.where("cases is not null").select("date", "name", "cases"))
+    change.replace("new_cases_by_state", days.where("cases is not null").select("date", "name", "new_cases"))
+    change.replace("flights_by_state", days.where("flights is not null").select("date", "name", F.col("flights").alias("number_of_flights")))
+    new = F.coalesce("new_cases", F.lit(0)).alias("number_of_new_cases")
+    change.replace("flights_vs_new_cases", days.where("flights is not null").select("date", F.col("name").alias("state"), F.col("flights").alias("number_of_flights"), new))
+
+
+def _figures(tables: Tables, value: str) -> DataFrame:
+    each = F.explode(F.array(*[F.struct(F.lit(f).alias("figure"), F.col(f).alias("value")) for f in FIGURES])).alias("f")
+    days = tables.read("state_day").select("date", "code", each)
+    return days.select("f.figure", "date", "code", F.col("f.value").alias(value)).where(F.col(value).isNotNull())
+
+
+def refresh_reports(spark: SparkSession, raw: RawInputs, location: str) -> DataFrame:
+    """Bring four state-day reports at ``location`` up to date, and return every figure that changed.
+
+    The location keeps departures per delivery, state and day, and cases per state
+    and day. Sums of changed deliveries are replaced and the reports made of all
+    sums, so flights of other deliveries are not read again unless a lookup has
+    changed. Readers get all four new reports at once. Returns figure, date,
+    code, before (null if new) and after (null if gone).
+    """
+    earlier, change = Tables(spark, location), Change(spark, location)
+    before = {(r[0], r[1]): r[2] for r in change.read("delivery").collect()} if "delivery" in change else {}
+    now = fingerprints(raw)
+    if before != now:
+        anew = any(before.get((t, "")) != now[t, ""] for t in LOOKUP_TABLES.values())
+        if anew:
+            warehouse.write_lookup_dims(change, raw)
+        old = {name for source, name in before if source == "flight_records"}
+        files = {name for source, name in now if source == "flight_records"}
+        due = sorted(n for n in files if anew or before.get(("flight_records", n)) != now["flight_records", n])
+        change.drop("flight_sum", sorted(old - files) + due)
+        if due or "flight_sum" not in change:
+            records = raw.flight_records if len(due) == len(files) else raw.flight_records.where(F.col("file_name").isin(due))
+            flights = load.build_flights(records, {d: change.read(d) for d in load.DIMENSIONS}, with_ids=False)
+            sums = flights.groupBy("date", F.col("origin_state_id").alias("state_id"), F.col("file_name").alias(LOAD_BATCH)).agg(F.count(F.lit(1)).alias("flights"))
+            change.add("flight_sum", sums, [LOAD_BATCH])
+        if anew or before.get(("county_reports", "")) != now["county_reports", ""]:
+            # Every report has a county, so the state alone decides which of them count.
+            reports = load.clean_cases(load.valid_county_reports(raw.county_reports)).groupBy("date", "state_text").agg(F.sum("cases").alias("cases"))
+            states = sized_broadcast(change.read("state").select(match_key("name").alias("_key"), "state_id"))
+            sums = reports.withColumn("_key", match_key("state_text")).join(states, "_key").groupBy("date", "state_id").agg(F.sum("cases").alias("cases"))
+            change.replace("case_sum", sums)
+        _write_reports(change)
+        change.replace("delivery", spark.createDataFrame([(*k, v) for k, v in sorted(now.items())], DELIVERY))
+        change.publish()
+    after = _figures(change, "after")
+    if not before:
+        return after.select("figure", "date", "code", F.lit(None).cast("long").alias("before"), "after")
+    both = _figures(earlier, "before").join(after, ["figure", "date", "code"], "full")
+    return both.where(~F.col("before").eqNullSafe(F.col("after"))).select("figure", "date", "code", "before", "after")
+
+
 def grow_by_delivery(spark: SparkSession, raw: RawInputs, location: str, current: int | None = None) -> DataFrame:
     """Build a warehouse at an empty ``location`` with a version for each delivered flight file, then go back to one.
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from aerocase.plans import consolidate, jobs, refresh, warehouse
+from aerocase.plans import analyses, consolidate, jobs, refresh, warehouse
 from aerocase.sources.raw import RawInputs, read_csv_inputs
 from aerocase.sources.schemas import FLIGHT_RECORD_COLUMNS, FLIGHT_RECORD_SCHEMA
 from aerocase.sources.versions import Tables
@@ -84,6 +84,29 @@ def test_versions_by_delivery(spark, tmp_path, raw):
         refresh.grow_by_delivery(spark, raw, location)
 
 
+def test_refreshed_reports_equal_those_over_a_new_import(spark, tmp_path, raw):
+    location = str(tmp_path / "reports")
+    reports = ["cumulative_cases_by_state", "new_cases_by_state", "flights_by_state", "flights_vs_new_cases"]
+    february, march = (raw.flight_records.where(F.col("file_name") == f) for f in (FEBRUARY, MARCH))
+    steps = [
+        raw,
+        changed(raw, february.unionByName(march.where("fl_date <> '2020-03-02'")), raw.county_reports.where("date <> '2020-03-02'")),
+        changed(raw, march, states=raw.state_codes.where("code <> 'NY'")),
+    ]
+    known = {}
+    for i, inputs in enumerate(steps):
+        told = {(r["figure"], str(r["date"]), r["code"]): (r["before"], r["after"]) for r in refresh.refresh_reports(spark, inputs, location).collect()}
+        assert refresh.refresh_reports(spark, inputs, location).collect() == []
+        warehouse.import_all(spark, inputs, str(tmp_path / f"wh{i}")).collect()
+        wh, stored = warehouse.open_warehouse(spark, str(tmp_path / f"wh{i}")), Tables(spark, location)
+        want = {name: getattr(analyses, name)(wh).collect() for name in reports}
+        assert {name: stored.read(name).collect() for name in reports} == want
+        codes = {r["name"]: r["code"] for r in raw.state_codes.withColumnRenamed("description", "name").collect()}
+        now = {(f, str(r[0]), codes[r[1]]): r[2] for f, name in zip(("cases", "new_cases", "flights"), reports, strict=False) for r in want[name]}
+        assert told == {k: (known.get(k), now.get(k)) for k in known.keys() | now.keys() if known.get(k) != now.get(k)}
+        known = now
+
+
 AIRLINES = [(1, "X1", "Old Air (1950 - 1991)"), (2, "X1", "Example Air"), (3, "x1", "Third Air"), (4, "X2", "Late Air (1990 - 2020)"), (5, "X2", "Next Air"), (6, "X3", "Gone Air (1960 - 1970)"), (7, "X4", "Open Air (2001 - )")]
 
 
