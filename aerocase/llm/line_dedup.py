@@ -7,12 +7,14 @@ own segments and under the substrings where segments of shorter or equal lines
 could lie; lines that meet are verified by a banded bit-parallel edit distance.
 
 Only hashes of segments are shuffled for all lines. Texts follow for lines that
-met another one. Where very many lines meet over one segment, such as dates in a
-fixed phrase, what is left of them without the segment is filed again.
+met another one. Where very many lines meet over one segment, such as numbers in a
+fixed phrase, they are filed again by what is left of them: without the start and
+end that all of them share, if that is much, else without the segment.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +31,9 @@ from aerocase.session import work_location
 EDITS = 2
 LEAST_BYTES = 20  # of lines that are compared by edits; shorter ones repeat only if equal
 # Of more lines that meet over one segment, only those with more in common are compared.
-MEETING_ROWS = 2000
+MEETING_ROWS = 500
+# Names of joined columns that no column of the documents has.
+KEY, REMOVED = "line dedup: key", "line dedup: removed"
 SEED = 42  # of the session's own xxhash64, so both give equal ids
 
 
@@ -125,26 +129,67 @@ def _meetings(batches):
         yield met(held)
 
 
+def _shared_ends(batches):
+    """(key, head, tail, frame) of crowds: the bytes at the start and end that all their rests share, 0 if little of them.
+
+    Crowds that share the same ends have the same ``frame``.
+    """
+    for batch in batches:
+        out = []
+        for key, least, *ends in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            head, tail = (os.path.commonprefix([a, b]).encode() for a, b in (ends[:2], ends[2:]))
+            tail = tail[: least - len(head)] if len(head) + len(tail) > least else tail
+            if 3 * (len(head) + len(tail)) < least:
+                head = tail = b""
+            out.append((key, len(head), len(tail), _hash(head + b"\n" + tail)))
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], pa.int64()) for i in range(4)], names=["key", "head", "tail", "frame"])
+
+
 def _refile(edits: int):
-    """(key, line, text): rows of crowded keys filed anew by what their texts hold besides the segment they met over.
+    """(key, line, text, rest): lines of crowds filed anew by what is left of them.
 
-    Rests too short for segments are filed together.
+    All lines of a crowd lose the ends they share or else the segment they met
+    over, so those within the edits meet again. Rests too short for segments are
+    filed together.
     """
 
     def run(batches):
         for batch in batches:
             for part in slices(batch, 2):
                 out = []
-                for key, line, text in zip(*(c.to_pylist() for c in part.columns), strict=True):
-                    rests = {text[:a] + text[a + width :] for k, a, width in signatures(text, edits) if k == key}
-                    again = {k for rest in rests for k, _, _ in signatures(rest, edits)} | {0 for rest in rests if len(rest) <= 2 * edits}
-                    out += [(_hash(b"%d %d" % (key, k)), line, text) for k in again]
-                kinds = (pa.int64(), pa.int64(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], t) for i, t in enumerate(kinds)], names=["key", "line", "text"])
+                for key, line, text, rest, head, tail, frame in zip(*(c.to_pylist() for c in part.columns), strict=True):
+                    if head + tail:
+                        name, rests = b"%d ends" % frame, {rest[head : len(rest) - tail]}
+                    else:
+                        name, rests = b"%d" % key, {rest[:a] + rest[a + width :] for k, a, width in signatures(rest, edits) if k == key}
+                    for left in rests:
+                        again = {k for k, _, _ in signatures(left, edits)} | ({0} if len(left) <= 2 * edits else set())
+                        out += [(_hash(b"%s %d" % (name, k)), line, text, left) for k in again]
+                kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in out], t) for i, t in enumerate(kinds)], names=["key", "line", "text", "rest"])
 
     return run
 
 
+def _split_crowds(groups: DataFrame, edits: int, again: bool) -> DataFrame:
+    """Groups of (key, line, text, rest) with crowds filed anew; ``again`` if only for those that share their ends."""
+    crowded = groups.groupBy("key").count().where(F.col("count") > MEETING_ROWS).select("key")
+    rest = F.col("rest").cast("string")
+    ends = [F.min(F.octet_length("rest")).cast("long").alias("least"), *[pick(c).alias(f"{name}_{i}") for i, c in enumerate((rest, F.reverse(rest))) for name, pick in (("low", F.min), ("high", F.max))]]
+    crowds = groups.join(sized_broadcast(crowded), "key", "left_semi").groupBy("key").agg(*ends)
+    crowds = crowds.mapInArrow(_shared_ends, "key bigint, head bigint, tail bigint, frame bigint")
+    folder = work_location(groups.sparkSession, "line-crowds")
+    (crowds.where("head + tail > 0") if again else crowds).write.parquet(folder)
+    crowds = groups.sparkSession.read.parquet(folder)
+    if crowds.isEmpty():
+        return groups
+    crowds = sized_broadcast(crowds)
+    filed = groups.join(crowds, "key").select("key", "line", "text", "rest", "head", "tail", "frame").mapInArrow(_refile(edits), "key bigint, line bigint, text binary, rest binary")
+    # Crowds of the same lines that share the same ends are filed alike.
+    filed = filed.dropDuplicates(["key", "line"])
+    return groups.join(crowds, "key", "left_anti").unionByName(filed)
+
+
 def _verify(edits: int):
     """(src, dst): each line of a group linked to another of its class; input is sorted by key."""
 
@@ -184,11 +229,12 @@ def near_lines(documents: DataFrame, text: str, edits: int = EDITS, least: int =
     wanted = lines.join(sized_broadcast(met.select("line").distinct()), "line", "left_semi").dropDuplicates(["line"])
     texts_folder = work_location(spark, "line-texts")
     met.join(wanted, "line").select("key", "line", F.col("text").cast("binary").alias("text")).write.parquet(texts_folder)
-    groups = spark.read.parquet(texts_folder)
-    crowded = sized_broadcast(groups.groupBy("key").count().where(F.col("count") > MEETING_ROWS).select("key"))
-    again = groups.join(crowded, "key", "left_semi").mapInArrow(_refile(edits), "key bigint, line bigint, text binary")
-    groups = groups.join(crowded, "key", "left_anti").unionByName(again)
-    links = groups.repartition("key").sortWithinPartitions("key").mapInArrow(_verify(edits), "src bigint, dst bigint")
+    groups = spark.read.parquet(texts_folder).withColumn("rest", F.col("text"))
+    for again in (False, True):
+        split_folder = work_location(spark, "line-groups")
+        _split_crowds(groups, edits, again).write.parquet(split_folder)
+        groups = spark.read.parquet(split_folder)
+    links = groups.select("key", "line", "text").repartition("key").sortWithinPartitions("key").mapInArrow(_verify(edits), "src bigint, dst bigint")
     links_folder = work_location(spark, "line-links")
     links.distinct().write.parquet(links_folder)
     return connected_components(spark.read.parquet(links_folder)).select(F.col("v").alias("line"), F.col("component").alias("class"))
@@ -218,8 +264,9 @@ def remove_repeated_lines(documents: DataFrame, key: str, text: str, edits: int
     later.groupBy("_key").agg(F.collect_set("at").alias("_removed")).write.parquet(removed_folder)
     removed = sized_broadcast(spark.read.parquet(removed_folder))
 
-    joined = documents.join(removed, document == F.col("_key"), "left")
-    gone = F.coalesce("_removed", F.array().cast("array<int>"))
+    removed = removed.select(F.col("_key").alias(KEY), F.col("_removed").alias(REMOVED))
+    joined = documents.join(removed, document == F.col(KEY), "left")
+    gone = F.coalesce(REMOVED, F.array().cast("array<int>"))
     kept = F.array_join(F.filter(split, lambda _, i: ~F.array_contains(gone, i)), "\n")
     others = [F.col(f"`{c}`") for c in documents.columns if c not in (text, "n_lines", "n_removed")]
     return joined.select(
