@@ -150,6 +150,7 @@ approx_heavy_airports = _over_warehouse(analyses.approx_heavy_airports)
 case_exposure_by_state = _over_warehouse(outlook.case_exposure_by_state)
 traffic_recovery_by_airport = _over_warehouse(outlook.traffic_recovery_by_airport)
 forecast_departures_by_state = _over_warehouse(outlook.forecast_departures_by_state)
+travel_effect_on_cases = _over_warehouse(outlook.travel_effect_on_cases)
 
 
 def repair_case_series(spark: SparkSession, raw_dir: str, location: str | None = None) -> DataFrame:
@@ -252,6 +253,14 @@ def consolidate_flights(spark: SparkSession, raw_dir: str, location: str | None
     return read_table(spark, path)
 
 
+def repair_flights(spark: SparkSession, raw_dir: str, location: str | None = None) -> DataFrame:
+    """Write consolidated flights whose states and distances are repaired from all other flights."""
+    path = warehouse.table_path(location or _fresh(spark, "repaired"), "repaired_flight")
+    dims = warehouse.read_dimensions(spark, imported_location(spark, raw_dir))
+    replace_table(consolidate.repair_flights(read_raw_folder(spark, raw_dir).flight_records, dims), path, ["month"])
+    return read_table(spark, path)
+
+
 def flight_records_partitioned(spark: SparkSession, raw_dir: str, location: str | None = None) -> DataFrame:
     """Write the raw flights as separate deliveries, one per monthly file, and read them back."""
     path = warehouse.table_path(location or _fresh(spark, "deliveries"), "flight_records")

@@ -132,6 +132,38 @@ def test_consolidated_flights(spark):
     assert [r[:-1] for r in result(again)] == [r[:-1] for r in result(once)]
 
 
+def test_repaired_flights(spark):
+    dims = {"airline": spark.createDataFrame(AIRLINES, "airline_id int, code string, name string")}
+    dims["airport"] = spark.createDataFrame([(1, "AAA", "a"), (2, "BBB", "b"), (3, "CCC", "c"), (4, "DDD", "d")], "airport_id int, code string, name string")
+    dims["state"] = spark.createDataFrame([(1, "WA", "a"), (2, "NY", "b"), (3, "DE", "c")], "state_id int, code string, name string")
+    back = {"origin": "BBB", "origin_state_abr": "NY", "dest": "AAA", "dest_state_abr": "WA"}
+    rows = [
+        flight(number="1"),
+        flight(number="1", mkt_carrier=" X1", origin="AAA "),  # the same flight, but for spaces around codes
+        flight(number="2", distance="7.00", air_time="", **back),
+        flight(number="3", distance="", origin_state_abr="DE"),
+        flight(number="4", carrier="??", distance="7.00", origin_state_abr=" DE"),  # unknown airline, still evidence
+        flight(number="5", origin_state_abr="ZZ", distance="9.00"),
+        flight(number="6", dest="CCC", dest_state_abr=None, distance=None),  # no flight tells the state of CCC
+        flight(number="7", dest="DDD", dest_state_abr="DE", distance=None),
+        flight(number="8", dest="EEE"),
+        flight(number="9", dup="Y", distance="7.00"),
+    ]
+    records = spark.createDataFrame(rows, FLIGHT_RECORD_SCHEMA)
+
+    def result(records):
+        found = consolidate.repair_flights(records, dims).collect()
+        assert len({r["flight_id"] for r in found}) == len(found)
+        return sorted((r["flight_number"], r["origin_state_id"], r["destination_state_id"], r["new_state"], r["distance"], r["new_distance"], r["air_time"], r["copies"]) for r in found)
+
+    # AAA: WA five times (flights 1, 2, 6, 7, 8), DE twice. Distances 5, 7, 7, 9: the commonest is 7.
+    want = [(1, 1, 2, False, 7, True, 10, 2), (2, 2, 1, False, 7, False, None, 1), (3, 1, 2, True, 7, True, 10, 1), (5, 1, 2, True, 7, True, 10, 1), (7, 1, 3, False, None, False, 10, 1)]
+    assert result(records) == want
+    again = records.unionByName(records.where("mkt_carrier_fl_num = '1'").withColumn("file_name", F.lit("B.csv")))
+    assert [r[:-1] for r in result(again)] == [r[:-1] for r in want]
+    assert result(records.limit(0)) == []
+
+
 def test_deliveries_have_files_of_their_own(spark, tmp_path):
     rows = [flight(file=f, tail_num=t, origin=o) for f in ("A.csv", "a.csv", "B (1).csv", "Ü=%.csv") for t, o in (("", " AAA"), (None, "aaa"), (None, "aaa"))]
     records = spark.createDataFrame(rows, FLIGHT_RECORD_SCHEMA)
