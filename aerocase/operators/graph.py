@@ -14,32 +14,37 @@ from pyspark.sql import functions as F
 from aerocase.session import checkpoint_root
 
 
+def _star_round(edges: DataFrame) -> DataFrame:
+    """Edges (a, b), b the smaller vertex, moved towards the smallest vertex of their component.
+
+    First each edge hangs from the smallest neighbour of its smaller end, then the
+    smaller neighbours of each vertex hang from the smallest of them.
+    """
+    least = lambda e: e.groupBy("a").agg(F.min("b").alias("least"))
+    far = edges.join(least(edges).withColumnRenamed("a", "b"), "b", "left").select("a", F.coalesce("least", "b").alias("b")).distinct()
+    near = far.join(least(far), "a").select(F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("e"))
+    return near.select("e.*").where("a != b").distinct()
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """(vertex, component): the smallest vertex reachable from each vertex along undirected edges.
 
-    Min-label propagation: each round every vertex takes the smallest label
-    among itself and its neighbours. Edges are de-duplicated first, so a busy
-    pair of vertices costs one edge, not one per flight.
+    Edges are contracted to stars around the smallest vertex of each component,
+    in rounds that grow with the logarithm of the longest chain, not with its length.
+    Edges are de-duplicated first, so a busy pair of vertices costs one edge, not
+    one per flight.
     """
     checkpoint_root(edges.sparkSession)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a") != F.col("b"))
-    und = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint(eager=True)
-    vertices = (
-        edges.select(F.col(src).alias("v")).unionByName(edges.select(F.col(dst).alias("v"))).distinct()
-    )
-    labels = vertices.select("v", F.col("v").alias("label")).checkpoint(eager=True)
-    while True:
-        offered = und.join(labels.withColumnRenamed("v", "a"), "a").groupBy(F.col("b").alias("v")).agg(
-            F.min("label").alias("offer")
-        )
-        nxt = labels.join(offered, "v", "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("_changed"),
-        ).checkpoint(eager=True)
-        changed = nxt.where(F.col("_changed")).limit(1).count()
-        labels = nxt.drop("_changed")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+    ends = edges.select(F.col(src).alias("v"), F.col(dst).alias("w"))
+    vertices = ends.select("v").unionByName(ends.select(F.col("w").alias("v"))).distinct()
+    stars = ends.where("v != w").select(F.greatest("v", "w").alias("a"), F.least("v", "w").alias("b")).distinct().checkpoint(eager=True)
+    # Two sums of hashes tell whether a round changed any edge.
+    content = lambda e: e.agg(F.count(F.lit(1)), *[F.sum(F.xxhash64(F.lit(i), "a", "b").cast("decimal(20,0)")) for i in range(2)]).first()
+    before, now = None, content(stars)
+    while now != before:
+        stars = _star_round(stars).checkpoint(eager=True)
+        before, now = now, content(stars)
+    return vertices.join(stars.toDF("v", "component"), "v", "left").select("v", F.coalesce("component", "v").alias("component"))
 
 
 def bfs_hops(edges: DataFrame, starts: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:

@@ -52,6 +52,16 @@ def test_connected_components_match_union_find(spark):
     assert got == _components_brute(edges)
 
 
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    rounds, one_round = [], graph._star_round
+    monkeypatch.setattr(graph, "_star_round", lambda e: rounds.append(1) or one_round(e))
+    chain = spark.range(1, 10_000).selectExpr("id AS src", "id + 1 AS dst")
+    apart = spark.createDataFrame([(20_000, 20_000), (20_002, 20_001)], "src long, dst long")
+    found = graph.connected_components(chain.unionByName(apart)).groupBy("component").count().collect()
+    assert {r["component"]: r["count"] for r in found} == {1: 10_000, 20_000: 1, 20_001: 2}
+    assert len(rounds) < 25
+
+
 def test_bfs_hops_match_brute_force(spark):
     edges = [(1, 2), (2, 3), (3, 1), (3, 4), (5, 6), (4, 4)]
     df = spark.createDataFrame(edges, "src int, dst int")
