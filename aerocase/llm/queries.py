@@ -23,14 +23,19 @@ def _sha256(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
-def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in each document: counts by kind, and all spans as kind:start:end with a digest."""
+def secrets_in_documents(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in each document: all spans as kind:start:end, with counts and a digest of the three base kinds.
+
+    ``ledger`` names a lasting folder; texts that an earlier run scanned aren't scanned
+    again. Without it everything is scanned.
+    """
     documents = _table(spark, folder, "documents")
-    found = secret_ledger.scan_versions(documents, "doc_id", "text", work_location(spark, "secret-ledger"))
-    spans = F.concat_ws(",", F.transform("spans", lambda s: F.concat_ws(":", s["rule"], s["start"], s["end"])))
+    found = secret_ledger.scan_versions(documents, "doc_id", "text", ledger or work_location(spark, "secret-ledger"))
+    joined = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["rule"], s["start"], s["end"])))
+    base = F.filter("spans", lambda s: s["rule"].isin([r.name for r in secret_ledger.BASE_RULES]))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["rule"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
-        F.col("path").alias("doc_id"), count("assign"), count("access"), count("hex"), _sha256(spans).alias("base_sha256"), spans.alias("spans")
+        F.col("path").alias("doc_id"), count("assign"), count("access"), count("hex"), _sha256(joined(base)).alias("base_sha256"), joined("spans").alias("spans")
     )
 
 

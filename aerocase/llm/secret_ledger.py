@@ -41,7 +41,8 @@ class Rule:
         ]
 
 
-RULES = (
+# Assigned passwords and the like, cloud access keys, and long hexadecimal strings.
+BASE_RULES = (
     Rule(
         "assign",
         1,
@@ -54,6 +55,20 @@ RULES = (
     Rule("hex", 1, r"[0-9a-f]{24,}", 0, 24),
 )
 
+# Secrets with a public form of their own: key files, tokens of services, signed web tokens, passwords in addresses.
+# Each pattern can only start where a word or marker does, so long texts take linear time.
+FORM_RULES = (
+    Rule("private_key", 1, r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----", 0, 1, ("private key",)),
+    Rule("github", 1, r"(?<![A-Za-z0-9_])(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{60,})", 0, 1, ("ghp_", "gho_", "ghu_", "ghs_", "ghr_", "github_pat_")),
+    Rule("slack", 1, r"(?<![A-Za-z0-9])xox[abeoprs]-[A-Za-z0-9-]+", 0, 20, ("xox",)),
+    Rule("google", 1, r"(?<![A-Za-z0-9_-])AIza[A-Za-z0-9_-]{35}(?![A-Za-z0-9_-])", 0, 1, ("aiza",)),
+    Rule("stripe", 1, r"(?<![A-Za-z0-9_])[rs]k_live_[A-Za-z0-9]+", 0, 24, ("k_live_",)),
+    Rule("jwt", 1, r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.eyJ[A-Za-z0-9_-]++\.([A-Za-z0-9_-]+)", 1, 20, ("eyj",)),
+    Rule("address", 1, r"(?<=://)[^\s/:@]*+:([^\s/@]++)@", 1, 3, ("://",)),
+)
+
+RULES = BASE_RULES + FORM_RULES
+
 
 def _ledger(spark, folder: str) -> DataFrame:
     """The ledger's findings; an absent ledger is an empty one."""

@@ -69,12 +69,13 @@ def test_secrets_and_ledger(spark, documents, texts, tmp_path):
     assert [r for r, _, _ in found.pop(10)] == ["assign", "assign", "access", "hex"]
     assert found.pop(9) == [("hex", 0, 3000)] and not any(found.values())
     scanned = spark.read.parquet(f"{ledger}/findings").count()
-    assert scanned == 3 * len({v or "" for v in texts.values()})
+    contents = len({v or "" for v in texts.values()})
+    assert scanned == len(secret_ledger.RULES) * contents
     secret_ledger.scan_versions(documents, "doc_id", "text", ledger).collect()
     assert spark.read.parquet(f"{ledger}/findings").count() == scanned  # nothing is scanned twice
-    newer = (secret_ledger.Rule("hex", 2, "[0-9a-f]{24,}", 0, 24), *secret_ledger.RULES[:2])
+    newer = (secret_ledger.Rule("hex", 2, "[0-9a-f]{24,}", 0, 24), *secret_ledger.BASE_RULES[:2])
     secret_ledger.scan_versions(documents, "doc_id", "text", ledger, newer).collect()
-    assert spark.read.parquet(f"{ledger}/findings").count() == scanned * 4 // 3
+    assert spark.read.parquet(f"{ledger}/findings").count() == scanned + contents
 
 
 def test_leaks_match_windows(spark, documents, texts, monkeypatch):
