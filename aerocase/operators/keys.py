@@ -54,7 +54,7 @@ def number_rows(
     return numbered.drop("_mid", "_part", "_pos", "_before")
 
 
-def number_by_position(df: DataFrame, file_col: str, row_col: str, id_col: str, start: int = 1) -> DataFrame:
+def number_by_position(df: DataFrame, file_col: str, row_col: str, id_col: str, start: int = 1, id_type: str = "int") -> DataFrame:
     """Add ``id_col`` numbering rows in (file, position-in-file) order, without sorting rows.
 
     ``row_col`` must be each row's dense 0-based position in its file (as
@@ -70,6 +70,6 @@ def number_by_position(df: DataFrame, file_col: str, row_col: str, id_col: str,
     )
     return (
         df.join(F.broadcast(offsets), file_col)
-        .withColumn(id_col, (F.col("_before") + F.col(row_col) + F.lit(start)).cast("int"))
+        .withColumn(id_col, (F.col("_before") + F.col(row_col) + F.lit(start)).cast(id_type))
         .drop("_before")
     )

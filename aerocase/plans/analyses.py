@@ -396,21 +396,20 @@ def route_ranking(wh: Warehouse) -> DataFrame:
 def aircraft_utilization(wh: Warehouse) -> DataFrame:
     """Per tail number (as stored, '' left out): flights, days, miles, airlines, cancellations.
 
-    Distinct days and airlines are counted by de-duplicating (tail, day) and
-    (tail, airline) pairs with hash aggregates first, so no task collects a
-    set of values for a busy aircraft.
+    Flights are counted per aircraft, day and airline first, in one scan. The sets
+    gathered after that hold no more than the days of the calendar and the airlines.
     """
     f = wh.flight.where(F.col("tail_number") != F.lit(""))
-    base = f.groupBy("tail_number").agg(
+    days = f.groupBy("tail_number", "date", "airline_id").agg(
         F.count(F.lit(1)).alias("flights"),
         F.sum(F.col("distance").cast("bigint")).alias("total_miles"),
         F.count_if(F.col("cancelled")).alias("cancelled"),
     )
-    days = f.select("tail_number", "date").distinct().groupBy("tail_number").agg(F.count(F.lit(1)).alias("days"))
-    airlines = (
-        f.select("tail_number", "airline_id").distinct().groupBy("tail_number").agg(F.count(F.lit(1)).alias("airlines"))
+    out = days.groupBy("tail_number").agg(
+        *[F.sum(c).alias(c) for c in ("flights", "total_miles", "cancelled")],
+        F.size(F.collect_set("date")).cast("bigint").alias("days"),
+        F.size(F.collect_set("airline_id")).cast("bigint").alias("airlines"),
     )
-    out = base.join(days, "tail_number").join(airlines, "tail_number")
     return out.orderBy("tail_number").select("tail_number", "flights", "days", "total_miles", "airlines", "cancelled")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from aerocase.plans import analyses, consolidate, incremental, load, network, outlook, quality, refresh, reports, standin, warehouse
+from aerocase.plans import analyses, consolidate, database_files, incremental, load, network, outlook, quality, refresh, reports, standin, warehouse
 from aerocase.session import work_location
 from aerocase.sources.raw import RawInputs, read_raw_folder
 from aerocase.sources.schemas import CASE_RECORD_COLUMNS, FLIGHT_COLUMNS
@@ -427,6 +427,11 @@ def export_report_csv(spark: SparkSession, raw_dir: str, location: str | None =
     return reports.export_report_csv(spark, stored_warehouse(spark, raw_dir), location or _fresh(spark, "reports-csv"))
 
 
+def export_database_files(spark: SparkSession, raw_dir: str, location: str | None = None) -> DataFrame:
+    """Write the warehouse as CSV files for a relational database; rows and shortened rows of each table."""
+    return database_files.export_database_files(spark, imported_location(spark, raw_dir), location or _fresh(spark, "database-files"))
+
+
 def run_analyses(spark: SparkSession, raw_dir: str, location: str | None = None) -> DataFrame:
     """Run the nine analyses over the stored warehouse and write each result as a table."""
     return reports.run_analyses(spark, stored_warehouse(spark, raw_dir), location or _fresh(spark, "analyses"))

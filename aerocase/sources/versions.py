@@ -22,7 +22,7 @@ import uuid
 from collections import defaultdict
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,8 +82,11 @@ class Tables:
                 found[batch or ""] += rows
         return dict(found)
 
-    def read(self, table: str) -> DataFrame:
-        """A table's rows; without any, an empty one with its columns."""
+    def read(self, table: str, *more: Column) -> DataFrame:
+        """A table's rows; without any, an empty one with its columns.
+
+        ``more`` are columns such as those of ``_metadata``, which only stored rows have.
+        """
         schema = T.StructType.fromJson(json.loads(self._fields[table]))
         runs = sorted({run for (run, _), rows in self._rows[table].items() if rows})
         if not runs:
@@ -96,7 +99,7 @@ class Tables:
                 left[run].append(batch)
         for run, batches in left.items():  # partition columns, so these folders are not read
             found = found.where((F.col("run") != run) | F.col(LOAD_BATCH).isNull() | ~F.col(LOAD_BATCH).isin(batches))
-        return found.select(schema.names)
+        return found.select(*schema.names, *more)
 
 
 class Change(Tables):
