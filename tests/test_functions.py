@@ -1,10 +1,14 @@
 """Cleaning expressions over small rows built here, odd values included."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from aerocase.functions import columns as C
+from aerocase.plans import load
+from aerocase.sources.raw import read_flight_records
+from aerocase.sources.schemas import FLIGHT_RECORD_SCHEMA
 
 
 def test_numbers_round_half_up_and_validate(spark):
@@ -52,3 +56,18 @@ def test_first_failing_names_the_first(spark):
     df = spark.createDataFrame([(1, 1), (0, 1), (0, 0), (1, 0)], "a int, b int")
     expr = C.first_failing([("a", F.col("a") == 1), ("b", F.col("b") == 1)])
     assert [r[0] for r in df.select(expr).collect()] == [None, "a", "a", "b"]
+
+
+def test_quarantine_stays_small_enough_to_compile(spark, tmp_path, capsys):
+    path = str(tmp_path / "flights")
+    spark.createDataFrame([], FLIGHT_RECORD_SCHEMA).write.parquet(path)
+    load.quarantine_flights(read_flight_records(spark, path)).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM only interprets methods beyond 8,000 bytes.
+    assert sizes and max(sizes) <= 8000
+
+
+def test_long_fractions_round_by_their_first_digit(spark):
+    texts = ["2.49999999999999999999", "-2.5", "2147483647.4", "2147483647.5", "00000000001.5", ""]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i")
+    assert [r[0] for r in rows.select(C.round_half_up_int("t", checked=True)).collect()] == [2, -3, 2147483647, None, 2, None]
