@@ -25,6 +25,7 @@ from aerocase.functions.columns import match_key
 from aerocase.operators.joins import sized_broadcast
 from aerocase.plans import load, warehouse
 from aerocase.plans.incremental import next_id
+from aerocase.session import checkpoint_root
 from aerocase.sources.raw import csv_county_reports, csv_flight_records
 from aerocase.sources.schemas import COUNTY_REPORT_SCHEMA, FLIGHT_RECORD_SCHEMA, LOAD_BATCH
 from aerocase.sources.sinks import read_table
@@ -72,8 +73,10 @@ def _publish(spark: SparkSession, location: str, label: str, fact: str, facts: D
 
 def tally_flights(batch: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Per delivered file: its rows, those invalid, those valid whose codes lead to no flight, and the flights."""
+    checkpoint_root(batch.sparkSession)
     valid = load.valid_flight_records(batch)
-    matches = load.role_mapping(load.role_values(valid), dims, load.FlightRules()).groupBy("role", "value").agg(F.count(F.lit(1)).alias("n"))
+    values = load.role_values(batch).checkpoint(eager=True)
+    matches = load.role_mapping(values, dims, load.FlightRules()).groupBy("role", "value").agg(F.count(F.lit(1)).alias("n"))
     matches = sized_broadcast(matches.checkpoint(eager=True))
     flights = F.lit(1).cast("long")
     for role, raw, _, _ in load.FLIGHT_ROLES:
