@@ -35,7 +35,7 @@ def _distinct_flights(flight_records: DataFrame, blanks: str = "zero") -> DataFr
 def _with_ids(flights: DataFrame, flight_records: DataFrame, dims: dict[str, DataFrame], how: str) -> DataFrame:
     """Flights with one lookup id for each of their codes; ``how`` is "inner" or "left"."""
     checkpoint_root(flight_records.sparkSession)
-    values = load.role_values(load.valid_flight_records(flight_records))
+    values = load.role_values(flight_records).checkpoint(eager=True)
     matches = load.role_mapping(values, dims, load.FlightRules()).checkpoint(eager=True)
     ended = F.regexp_extract("name", CLOSED_SPAN, 1).try_cast("int")
     ends = sized_broadcast(dims["airline"].select(F.col("airline_id").alias("id"), ended.alias("ended")))
