@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from aerocase.operators import graph
+from aerocase.operators.joins import keyed_dimension, resolve_key, spelled_dimension
 from aerocase.operators.keys import number_rows
 from aerocase.operators.series import daily_delta
 from aerocase.plans import load
@@ -88,6 +89,19 @@ def test_pagerank_matches_power_iteration(spark):
         assert abs(got[v] - score[v]) < 1e-9
 
 
+def test_known_spellings_need_no_collation(spark):
+    codes = spark.createDataFrame([(1, "JFK"), (2, "jfk"), (3, "LAX"), (4, "LAX"), (5, "ÉZE")], "id int, code string")
+    facts = spark.createDataFrame([("JFK",), ("Jfk",), ("LAX",), ("lax",), ("EZE",), ("LAX ",), (None,)], "text string")
+    keyed = keyed_dimension(codes, "code", "id", "code_id")
+    spelled = spelled_dimension(keyed, "code_id")
+    for how in ("inner", "left"):
+        plain = resolve_key(facts, "text", keyed, "code_id", how=how).collect()
+        assert sorted(resolve_key(facts, "text", keyed, "code_id", how=how, spelled=spelled).collect(), key=str) == sorted(plain, key=str)
+    # Without any keys to compare under the collation, only the dimension's own spellings are found.
+    found = resolve_key(facts, "text", keyed.limit(0), "code_id", spelled=spelled).collect()
+    assert sorted(map(tuple, found)) == [("JFK", 1), ("JFK", 2), ("LAX", 3), ("LAX", 4)]
+
+
 def test_extend_county_dim_get_or_create(spark):
     existing = spark.createDataFrame([(1, "Lake"), (2, "Hill")], "county_id int, name string")
     # Made-up county names for the test.
