@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerocase.operators.joins import small_enough
 from aerocase.session import checkpoint_root
 
 
@@ -87,6 +88,8 @@ def pagerank(
 
     score(b) = (1-d)/N + d * (sum_a score(a) * w(a,b) / out(a) + dangling / N),
     iterated from the uniform vector until the L1 change falls below ``tolerance``.
+    The edges are dealt by their target once; each iteration sends the scores to
+    them, so what it shuffles grows with the vertices, not with the edges.
     """
     spark = weighted_edges.sparkSession
     checkpoint_root(spark)
@@ -95,15 +98,17 @@ def pagerank(
     w = weighted_edges.select(F.col(src).alias("a"), F.col(dst).alias("b"), F.col(weight).cast("double").alias("w"))
     w = w.groupBy("a", "b").agg(F.sum("w").alias("w"))
     out_w = w.groupBy("a").agg(F.sum("w").alias("out"))
-    trans = w.join(out_w, "a").select("a", "b", (F.col("w") / F.col("out")).alias("p")).checkpoint(eager=True)
+    trans = w.join(out_w, "a").select("a", "b", (F.col("w") / F.col("out")).alias("p")).repartition("b").checkpoint(eager=True)
     has_out = out_w.select(F.col("a").alias("v"), F.lit(True).alias("has_out")).checkpoint(eager=True)
     scores = v.select("v", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
+    # Every iteration has one score for each vertex, so one check serves them all.
+    sent = F.broadcast if small_enough(scores) else lambda s: s
     while True:
         dangling = (
             scores.join(has_out, "v", "left").where(F.col("has_out").isNull()).agg(F.sum("score")).first()[0] or 0.0
         )
         base = (1.0 - damping) / n + damping * dangling / n
-        flow = scores.withColumnRenamed("v", "a").join(trans, "a").groupBy(F.col("b").alias("v")).agg(
+        flow = trans.join(sent(scores.withColumnRenamed("v", "a")), "a").groupBy(F.col("b").alias("v")).agg(
             F.sum(F.col("score") * F.col("p")).alias("inflow")
         )
         nxt = v.join(flow, "v", "left").select(

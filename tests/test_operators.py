@@ -89,6 +89,16 @@ def test_pagerank_matches_power_iteration(spark):
         assert abs(got[v] - score[v]) < 1e-9
 
 
+def test_pagerank_sends_scores_to_the_edges(spark, monkeypatch):
+    df = spark.createDataFrame([("a", "b", 3), ("b", "a", 1), ("b", "c", 1), ("c", "a", 2)], "src string, dst string, weight long")
+    plans, store = [], type(df).checkpoint
+    monkeypatch.setattr(type(df), "checkpoint", lambda d, eager=True: plans.append(d._jdf.queryExecution().optimizedPlan().toString()) or store(d, eager))
+    scores = graph.pagerank(df, spark.createDataFrame([(v,) for v in "abc"], "v string"), tolerance=0.1)
+    assert abs(scores.agg({"score": "sum"}).first()[0] - 1) < 1e-9
+    rounds = [p for p in plans if "inflow" in p]
+    assert rounds and all("strategy=broadcast" in p for p in rounds)
+
+
 def test_known_spellings_need_no_collation(spark):
     codes = spark.createDataFrame([(1, "JFK"), (2, "jfk"), (3, "LAX"), (4, "LAX"), (5, "ÉZE")], "id int, code string")
     facts = spark.createDataFrame([("JFK",), ("Jfk",), ("LAX",), ("lax",), ("EZE",), ("LAX ",), (None,)], "text string")
