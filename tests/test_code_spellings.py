@@ -32,3 +32,13 @@ def test_county_names_are_stored_before_they_are_grouped(spark, tmp_path):
     names = load.canonical_names(load.county_names(reports))
     assert names.inputFiles() == []
     assert sorted(names.collect()) == [("",), ("LAKE",)]
+
+
+def test_report_spellings_are_read_once_for_state_and_county(spark, tmp_path, monkeypatch):
+    reports = _reports(spark, str(tmp_path / "reports"), [("2020-03-01", "Lake", "OHIO"), ("no day", "Erie", "Iowa"), ("2020-03-02", None, None)])
+    state = spark.createDataFrame([(1, "OH", "Ohio"), (2, "IA", "Iowa")], "state_id int, code string, name string")
+    county = load.build_county_dim(reports)
+    read, match = [], load._spelling_map
+    monkeypatch.setattr(load, "_spelling_map", lambda texts, *rest: read.append(texts.inputFiles()) or match(texts, *rest))
+    assert load.build_case_records(reports, state, county).select("cases", "state_id").collect() == [(5, 1)]
+    assert read == [[], []]
