@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aerocase.operators.joins import keyed_dimension, resolve_key
+from aerocase.operators.joins import keyed_dimension, resolve_key, spelled_dimension
 from aerocase.operators.series import daily_delta
 from aerocase.plans import load, warehouse
+from aerocase.session import checkpoint_root
 from aerocase.sources.sinks import read_table, replace_table
 from aerocase.streaming.imports import read_case_stream, read_flight_stream
 
@@ -36,7 +37,10 @@ def _resolved_cases(spark: SparkSession, stream: DataFrame, location: str) -> Da
     state = read_table(spark, warehouse.table_path(location, "state"))
     facts = load.clean_cases(load.valid_county_reports(stream))
     states = keyed_dimension(state, "name", "state_id", "state_id")
-    return resolve_key(facts, "state_text", states, "state_id", broadcast=True)
+    # Stored once, so that names spelled as in the state table need no collation key in any micro-batch.
+    checkpoint_root(spark)
+    spelled = F.broadcast(spelled_dimension(states, "state_id").checkpoint(eager=True))
+    return resolve_key(facts, "state_text", states, "state_id", broadcast=True, spelled=spelled)
 
 
 def _publish_complete(path: str):

@@ -3,7 +3,9 @@
 from aerocase.plans import consolidate, load
 from aerocase.sources.raw import read_county_reports, read_flight_records
 from aerocase.sources.schemas import COUNTY_REPORT_SCHEMA, FLIGHT_RECORD_SCHEMA
+from aerocase.sources.sinks import read_table, replace_table
 from aerocase.streaming import imports
+from aerocase.streaming import reports as reports_stream
 
 
 def test_spellings_are_stored_before_they_are_matched(spark, tmp_path, monkeypatch):
@@ -42,3 +44,15 @@ def test_report_spellings_are_read_once_for_state_and_county(spark, tmp_path, mo
     monkeypatch.setattr(load, "_spelling_map", lambda texts, *rest: read.append(texts.inputFiles()) or match(texts, *rest))
     assert load.build_case_records(reports, state, county).select("cases", "state_id").collect() == [(5, 1)]
     assert read == [[], []]
+
+
+def test_streamed_reports_compare_only_other_spellings(spark, tmp_path, monkeypatch):
+    source, location = str(tmp_path / "source"), str(tmp_path / "warehouse")
+    _reports(spark, source, [("2020-03-01", "Lake", s) for s in ("Ohio", "OHIO", "Ohio ", None)])
+    replace_table(spark.createDataFrame([(1, "OH", "Ohio"), (2, "O2", "ohio")], "state_id int, code string, name string"), f"{location}/state")
+    given, resolve = [], reports_stream.resolve_key
+    monkeypatch.setattr(reports_stream, "resolve_key", lambda *a, **k: given.append(k.get("spelled")) or resolve(*a, **k))
+    reports_stream.start_case_totals(spark, source, location, str(tmp_path / "progress")).awaitTermination()
+    totals = read_table(spark, reports_stream.case_totals_path(location)).select("state_id", "total")
+    assert sorted(totals.collect()) == [(1, 10), (2, 10)]
+    assert sorted(given[0].collect()) == [("Ohio", 1), ("Ohio", 2), ("ohio", 1), ("ohio", 2)]
