@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from aerocase.operators.joins import sized_broadcast
 from aerocase.plans import load, warehouse
+from aerocase.session import finer_reads
 from aerocase.sources.raw import RawInputs
 from aerocase.sources.schemas import LOAD_BATCH
 from aerocase.sources.sinks import existing_table, read_table, replace_batch
@@ -38,13 +39,14 @@ def load_files(change: Change, records: DataFrame, names: list[str], rules: load
     Writes flights and quarantine in one change, and returns the flights of each
     file that has any. With ``show=False`` the flights wait to be shown by file.
     """
-    dims = {d: change.read(d) for d in load.DIMENSIONS}
-    change.drop("flight", names)
-    top = change.read("flight").agg(F.max("flight_id")).first()[0] if "flight" in change else None
-    flights = load.build_flights(records, dims, rules, id_offset=0 if top is None else top + 1)
-    change.drop("quarantine_flight_records", names)
-    change.add("quarantine_flight_records", load.quarantine_flights(records).withColumn(LOAD_BATCH, F.col("file_name")), [LOAD_BATCH])
-    return change.add("flight", warehouse.flights_for_storage(flights, F.col("file_name")), warehouse.FACT_PARTITIONS, show)
+    with finer_reads(change.spark):
+        dims = {d: change.read(d) for d in load.DIMENSIONS}
+        change.drop("flight", names)
+        top = change.read("flight").agg(F.max("flight_id")).first()[0] if "flight" in change else None
+        flights = load.build_flights(records, dims, rules, id_offset=0 if top is None else top + 1)
+        change.drop("quarantine_flight_records", names)
+        change.add("quarantine_flight_records", load.quarantine_flights(records).withColumn(LOAD_BATCH, F.col("file_name")), [LOAD_BATCH])
+        return change.add("flight", warehouse.flights_for_storage(flights, F.col("file_name")), warehouse.FACT_PARTITIONS, show)
 
 
 def append_flight_file(

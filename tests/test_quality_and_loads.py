@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from aerocase.plans import incremental, jobs, load, quality, warehouse
 from aerocase.sources.raw import read_raw_folder
 from aerocase.sources.sinks import read_table, replace_table
+from aerocase.sources.versions import Change
 
 
 def test_audit_of_import_is_clean_on_keys(spark, sf0001):
@@ -85,6 +86,23 @@ def test_resumable_import_equals_full_import(spark, sf0001, tmp_path):
     assert resumed == full
 
 
+def test_deliveries_in_few_files_of_a_table_are_read_by_many_tasks(spark, sf0001, tmp_path, monkeypatch):
+    raw, location, path = read_raw_folder(spark, sf0001), str(tmp_path / "warehouse"), str(tmp_path / "records")
+    warehouse.load_lookup_dims(spark, raw, location)
+    cores = spark.sparkContext.defaultParallelism
+    raw.flight_records.limit(1000).repartition(5 * cores).write.parquet(path)
+    tasks, build, before = [], load.build_flights, spark.conf.get("spark.sql.files.minPartitionNum", None)
+
+    def counted(records, *args, **options):
+        tasks.append(records.select("*").rdd.getNumPartitions())
+        return build(records, *args, **options)
+
+    monkeypatch.setattr(load, "build_flights", counted)
+    incremental.load_files(Change(spark, location), spark.read.parquet(path), ["any"])
+    assert tasks[0] > 2 * cores
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) == before
+
+
 def test_case_batch_rerun_and_counties(spark, sf0001, tmp_path):
     raw = read_raw_folder(spark, sf0001)
     location = str(tmp_path / "cases")
